@@ -62,9 +62,10 @@ BAD_WIDTH = "bad_width"
 BAD_UTF8 = "bad_utf8"
 OVERRUN = "overrun"
 
-_U32 = struct.Struct(">I")
-_F32 = struct.Struct(">f")
-_U16 = struct.Struct(">H")
+# Big-endian layouts of the wire's numbers.
+_U32 = ">I"
+_F32 = ">f"
+_U16 = ">H"
 
 # Quiet NaN bits written for a NaN float.
 NAN_BITS = b"\x7f\xc0\x00\x00"
@@ -102,7 +103,7 @@ def decode_file(data: bytes) -> DecodedFile:
         if end_of_file - pos < 2:
             out.error, out.error_packet = TRUNCATED_HEADER, packet_no
             return out
-        (length,) = _U16.unpack_from(view, pos)
+        (length,) = struct.unpack_from(_U16, view, pos)
         pos += 2
         end = pos + length
         if end > end_of_file:
@@ -135,9 +136,9 @@ def decode_file(data: bytes) -> DecodedFile:
                         out.error, out.error_packet = BAD_WIDTH, packet_no
                         return out
                     if tag in _UINT_TAGS:
-                        values[slot] = _U32.unpack_from(view, pos)[0]
+                        values[slot] = struct.unpack_from(_U32, view, pos)[0]
                     else:
-                        values[slot] = _F32.unpack_from(view, pos)[0]
+                        values[slot] = struct.unpack_from(_F32, view, pos)[0]
                 else:
                     try:
                         values[slot] = bytes(view[pos : pos + size]).decode("utf-8")
@@ -158,13 +159,17 @@ def _text(tag: int, value: str) -> bytes:
 
 
 def _uint(tag: int, value: int) -> bytes:
-    return bytes((tag, 4)) + _U32.pack(value)
+    return bytes((tag, 4)) + struct.pack(_U32, value)
 
 
 def _float(tag: int, value: float) -> bytes:
-    if value is not None and math.isnan(value):
+    if math.isnan(value):
         return bytes((tag, 4)) + NAN_BITS
-    return bytes((tag, 4)) + _F32.pack(value)
+    try:
+        return bytes((tag, 4)) + struct.pack(_F32, value)
+    except OverflowError:
+        # Beyond the float32 range the nearest value is an infinity.
+        return bytes((tag, 4)) + struct.pack(_F32, math.copysign(math.inf, value))
 
 
 def encode_packet(
@@ -200,4 +205,4 @@ def encode_packet(
             _float(TAG_Y2, y2),
         )
     )
-    return _U16.pack(len(payload)) + payload
+    return struct.pack(_U16, len(payload)) + payload

@@ -10,6 +10,9 @@ Spark's own cast accepts such as a bare year, one-digit months or a bare time.
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +21,10 @@ from pyspark.sql import functions as F
 # 6 second, 7 fraction, 8 zone.
 EXTENDED_ISO = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 # Compact basic form written by older firmware.
-COMPACT_ISO = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$"
+COMPACT_ISO = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -84,3 +87,43 @@ def utc_hour(ts: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+# The same rule for code that already runs per packet inside a task (the
+# sidecar decoder), so typing a packet needs no second pass over the rows.
+_PY_EXTENDED = re.compile(EXTENDED_ISO[1:-2], re.ASCII)
+_PY_COMPACT = re.compile(COMPACT_ISO[1:-2], re.ASCII)
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def iso_to_utc_micros(text: str) -> int | None:
+    """Microseconds since the epoch (UTC) of ISO 8601 text, or None if invalid."""
+    m = _PY_COMPACT.fullmatch(text)
+    if m is not None:
+        year, month, day, hour, minute, second = (int(g) for g in m.groups())
+        fraction, zone = "", ""
+    else:
+        m = _PY_EXTENDED.fullmatch(text)
+        if m is None:
+            return None
+        year, month, day = int(m.group(1)), int(m.group(2)), int(m.group(3))
+        hour = int(m.group(4) or 0)
+        minute = int(m.group(5) or 0)
+        second = int(m.group(6) or 0)
+        fraction = m.group(7) or ""
+        zone = m.group(8) or ""
+    if year < 1 or second > 59:
+        return None
+    offset = 0
+    if zone and zone != "Z":
+        zh, zm = int(zone[1:3]), int(zone[4:6])
+        if zh > 23 or zm > 59:
+            return None
+        offset = (zh * 60 + zm) * (-1 if zone[0] == "-" else 1)
+    try:
+        wall = datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    micros = int(fraction[:6].ljust(6, "0"))
+    delta = wall - _EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + micros - offset * 60_000_000

@@ -96,6 +96,8 @@ PACKET = T.StructType(
         # Audit facts about the packet's triplets.
         T.StructField("repeated_tags", T.BooleanType()),
         T.StructField("unknown_tags", T.BooleanType()),
+        # UTC instant of the timestamp text; null when absent or not ISO 8601.
+        T.StructField("ts_utc", T.TimestampType()),
     ]
 )
 PACKET_FIELDS = [

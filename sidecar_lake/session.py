@@ -20,7 +20,12 @@ _SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the lake's session settings to a session created elsewhere."""
+    """Apply the lake's session settings to a session created elsewhere.
+
+    The package's functions are also sent to Python workers by value, so
+    executors need no installed copy of the package.
+    """
+    _ship_package()
     for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
@@ -54,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED = False
+
+
+def _ship_package() -> None:
+    global _SHIPPED
+    if not _SHIPPED:
+        import sidecar_lake
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sidecar_lake)
+        _SHIPPED = True

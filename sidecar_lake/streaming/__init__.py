@@ -1,0 +1 @@
+"""The sync as a restartable Structured Streaming query."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sidecar_lake.plans import reference_sql, reports
+from sidecar_lake.plans import ingest_reports, reference_sql, reports
 
 from compare import assert_same_rows, duck
 from conftest import data_dir
@@ -12,11 +12,16 @@ from conftest import data_dir
 SCALES = ["sf0.001", "sf0.01"]
 
 
+def job_named(name):
+    """The tables-folder job of a query name."""
+    return getattr(reports, name, None) or getattr(ingest_reports, name)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_report_matches_reference_sql(spark, name, scale):
     tables_dir = data_dir(scale)
-    job = getattr(reports, name)
+    job = job_named(name)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), reference_sql.load(name))
 
 
@@ -24,7 +29,7 @@ def test_odd_tables_match_reference_sql(spark):
     tables_dir = data_dir("odd")
     con = duck(tables_dir)
     for name in reference_sql.names():
-        assert_same_rows(getattr(reports, name)(spark, tables_dir), con, reference_sql.load(name))
+        assert_same_rows(job_named(name)(spark, tables_dir), con, reference_sql.load(name))
 
 
 def test_newest_first_order_and_positions(spark, small_dir):

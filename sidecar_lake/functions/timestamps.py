@@ -35,7 +35,7 @@ def _group(text: Column, pattern: str, idx: int) -> Column:
 
 
 def _int_or(text: Column, default: int) -> Column:
-    return F.when(text == "", F.lit(default)).otherwise(text.cast("int"))
+    return F.when(text == "", F.lit(default)).otherwise(text.try_cast("int"))
 
 
 def parse_iso_utc(text: Column) -> Column:
@@ -49,39 +49,39 @@ def parse_iso_utc(text: Column) -> Column:
             _group(text, pattern, idx)
         )
 
-    year = part(1, 1).cast("int")
-    month = part(2, 2).cast("int")
-    day = part(3, 3).cast("int")
+    year = part(1, 1).try_cast("int")
+    month = part(2, 2).try_cast("int")
+    day = part(3, 3).try_cast("int")
     hour = _int_or(part(4, 4), 0)
     minute = _int_or(part(5, 5), 0)
     second = _int_or(part(6, 6), 0)
     fraction = F.when(compact, F.lit("")).otherwise(_group(text, pattern, 7))
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long")
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
     zone = F.when(compact, F.lit("")).otherwise(_group(text, pattern, 8))
     offset_minutes = (
         F.when((zone == "") | (zone == "Z"), F.lit(0))
         .otherwise(
             F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+            * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
         )
     )
     zone_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59)
+        (F.substring(zone, 2, 2).try_cast("int") <= 23) & (F.substring(zone, 5, 2).try_cast("int") <= 59)
     )
     wall = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_minutes.cast("long") * 60_000_000)
+    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_minutes.try_cast("long") * 60_000_000)
     valid = (compact | extended) & (year >= 1) & (second <= 59) & zone_ok & wall.isNotNull()
     return F.when(valid, instant)
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).try_cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The UTC hour of day (0..23) of an instant."""
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).try_cast("int")
 
 
 def week_start(day: Column) -> Column:

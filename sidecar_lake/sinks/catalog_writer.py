@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sidecar_lake import schema
 from sidecar_lake.schema import CLIP_ID_COLUMNS, DETECTION_COLUMNS
-from sidecar_lake.sources.catalog import detections_path, read_detections
+from sidecar_lake.sources.catalog import detections_path, read_detections, scan_detections
 
 CLIP_DATE_COLUMNS = [*CLIP_ID_COLUMNS, "date"]
 
@@ -43,8 +43,11 @@ def _dates(df: DataFrame) -> list[date]:
 
 def _files_on(spark: SparkSession, path: str, dates: list[date]) -> DataFrame:
     """Data files holding rows of the given dates (read from file footers only)."""
+    scan = scan_detections(spark, path)
+    if scan is None:
+        return spark.createDataFrame([], "file_path string")
     return (
-        read_detections(spark, path)
+        scan
         .where(F.col("date").isin(dates))
         .select(F.col("_metadata.file_path").alias("file_path"))
         .distinct()

@@ -25,21 +25,27 @@ def ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
-def read_detections(spark: SparkSession, path: str) -> DataFrame:
-    """Read a detections location with the catalog schema; a missing one is empty.
-
-    ``date`` comes from the partition directories when the location is
-    partitioned, and from the column itself for a single table.
-    """
+def scan_detections(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet scan of a detections location, or None when it does not exist."""
     configure(spark)
     try:
         return spark.read.schema(schema.DETECTIONS).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema.DETECTIONS)
+            return None
         raise
 
 
+def read_detections(spark: SparkSession, path: str) -> DataFrame:
+    """Read a detections location with the catalog schema; a missing one is empty.
+
+    ``date`` comes from the partition directories when the location is
+    partitioned, and from the column itself for a single table.
+    """
+    scan = scan_detections(spark, path)
+    return scan if scan is not None else spark.createDataFrame([], schema.DETECTIONS)
+
+
 def require_rows(detections: DataFrame) -> DataFrame:
     """Fail when the catalog has no rows; reads at most one row to decide."""
     if detections.isEmpty():

@@ -30,50 +30,109 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _digits(text: Column, start, length) -> Column:
+    return text.substr(start, length).try_cast("int")
 
 
-def _int_or(text: Column, default: int) -> Column:
-    return F.when(text == "", F.lit(default)).otherwise(text.try_cast("int"))
+def _shape(text: Column) -> dict[str, Column]:
+    """Which form the text has: compact, extended, and its length."""
+    return {
+        "compact": F.regexp_like(text, F.lit(COMPACT_ISO)),
+        "extended": F.regexp_like(text, F.lit(EXTENDED_ISO)),
+        "n": F.length(text),
+    }
 
 
-def parse_iso_utc(text: Column) -> Column:
-    """The UTC instant of ISO 8601 text, or null when the text is not valid."""
-    compact = F.regexp_like(text, F.lit(COMPACT_ISO))
-    extended = F.regexp_like(text, F.lit(EXTENDED_ISO))
-    pattern = EXTENDED_ISO
-
-    def part(idx: int, compact_idx: int) -> Column:
-        return F.when(compact, _group(text, COMPACT_ISO, compact_idx)).otherwise(
-            _group(text, pattern, idx)
-        )
-
-    year = part(1, 1).try_cast("int")
-    month = part(2, 2).try_cast("int")
-    day = part(3, 3).try_cast("int")
-    hour = _int_or(part(4, 4), 0)
-    minute = _int_or(part(5, 5), 0)
-    second = _int_or(part(6, 6), 0)
-    fraction = F.when(compact, F.lit("")).otherwise(_group(text, pattern, 7))
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
-    zone = F.when(compact, F.lit("")).otherwise(_group(text, pattern, 8))
-    offset_minutes = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .otherwise(
-            F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-        )
-    )
-    zone_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).try_cast("int") <= 23) & (F.substring(zone, 5, 2).try_cast("int") <= 59)
+def _layout(text: Column, compact: Column, extended: Column, n: Column) -> dict[str, Column]:
+    """Where the optional parts of an extended text are."""
+    has_time = extended & (n > 10)
+    has_offset = has_time & (n >= 22) & text.substr(n - 5, F.lit(1)).isin("+", "-") & (
+        text.substr(n - 2, F.lit(1)) == ":"
     )
+    return {
+        "has_time": has_time,
+        "has_seconds": has_time & (n >= 19) & (text.substr(17, 1) == ":"),
+        "has_z": has_time & text.endswith("Z"),
+        "has_offset": has_offset,
+    }
+
+
+def _instant(text: Column, p: dict[str, Column]) -> Column:
+    """Assemble the UTC instant once the shape and layout are known."""
+    compact, n = p["compact"], p["n"]
+    has_time, has_seconds, has_offset = p["has_time"], p["has_seconds"], p["has_offset"]
+    zone_len = F.when(p["has_z"], 1).when(has_offset, 6).otherwise(0)
+    frac_len = F.when(has_seconds, n - zone_len - 20).otherwise(0)
+    fraction = F.when(frac_len > 0, text.substr(F.lit(21), frac_len)).otherwise(F.lit(""))
+    year = _digits(text, 1, 4)
+    month = F.when(compact, _digits(text, 5, 2)).otherwise(_digits(text, 6, 2))
+    day = F.when(compact, _digits(text, 7, 2)).otherwise(_digits(text, 9, 2))
+    hour = F.when(compact, _digits(text, 10, 2)).when(has_time, _digits(text, 12, 2)).otherwise(0)
+    minute = F.when(compact, _digits(text, 12, 2)).when(has_time, _digits(text, 15, 2)).otherwise(0)
+    second = F.when(compact, _digits(text, 14, 2)).when(has_seconds, _digits(text, 18, 2)).otherwise(0)
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
+    off_hours = text.substr(n - 4, F.lit(2)).try_cast("int")
+    off_minutes = text.substr(n - 1, F.lit(2)).try_cast("int")
+    sign = F.when(text.substr(n - 5, F.lit(1)) == "-", -1).otherwise(1)
+    offset_minutes = F.when(has_offset, sign * (off_hours * 60 + off_minutes)).otherwise(0)
+    zone_ok = ~has_offset | ((off_hours <= 23) & (off_minutes <= 59))
     wall = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_minutes.try_cast("long") * 60_000_000)
-    valid = (compact | extended) & (year >= 1) & (second <= 59) & zone_ok & wall.isNotNull()
+    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_minutes.cast("long") * 60_000_000)
+    valid = (compact | p["extended"]) & (year >= 1) & (second <= 59) & zone_ok & wall.isNotNull()
     return F.when(valid, instant)
 
 
+def parse_iso_utc(text: Column) -> Column:
+    """The UTC instant of ISO 8601 text, or null when the text is not valid.
+
+    One regular expression checks the shape; after that every part sits at a
+    known position, so the parts are cut out with ``substr``. For a column of
+    a DataFrame prefer ``with_iso_utc``, which evaluates each check once.
+    """
+    p = _shape(text)
+    p.update(_layout(text, p["compact"], p["extended"], p["n"]))
+    return _instant(text, p)
+
+
+def with_iso_utc(df, text_col: str, out_col: str):
+    """Add ``out_col``, the UTC instant of the ISO text in ``text_col`` (null if invalid).
+
+    The shape and layout checks become helper columns of their own
+    projections, so each is evaluated once per row and the expression the
+    optimizer works on stays small.
+    """
+    shape, layout, instant, helpers = _staged_columns(text_col)
+    staged = df.select("*", *shape).select("*", *layout)
+    return staged.withColumn(out_col, instant).drop(*helpers)
+
+
+_STAGED: dict = {}
+
+
+def _staged_columns(text_col: str):
+    """The staged expressions for one text column, built once per Spark context.
+
+    Building a column expression costs a call into the JVM per node, so the
+    unresolved expressions are kept and reused by every DataFrame.
+    """
+    from pyspark import SparkContext
+
+    key = (text_col, id(SparkContext._active_spark_context))
+    if key not in _STAGED:
+        text = F.col(text_col)
+        shape = _shape(text)
+        p = {k: F.col(f"_iso_{k}") for k in shape}
+        layout = _layout(text, p["compact"], p["extended"], p["n"])
+        p.update({k: F.col(f"_iso_{k}") for k in layout})
+        _STAGED[key] = (
+            [e.alias(f"_iso_{k}") for k, e in shape.items()],
+            [e.alias(f"_iso_{k}") for k, e in layout.items()],
+            _instant(text, p),
+            [f"_iso_{k}" for k in p],
+        )
+    return _STAGED[key]
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).try_cast("int"))

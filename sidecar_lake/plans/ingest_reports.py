@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions.keys import normalize_prefix
-from sidecar_lake.functions.timestamps import parse_iso_utc, utc_date
+from sidecar_lake.functions.timestamps import utc_date, with_iso_utc
 from sidecar_lake.operators import decode, encode, inventory
 from sidecar_lake.schema import RAW_PREFIX
 from sidecar_lake.sources import tables
@@ -76,8 +76,10 @@ def timestamp_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct capture-time text with its UTC instant and date, or invalid."""
     texts = tables.edge_detections(spark, tables_dir).select(F.col("timestamp").alias("text"))
     distinct = texts.where(F.col("text").isNotNull()).distinct()
-    ts = parse_iso_utc(F.col("text"))
-    return distinct.select("text", ts.isNotNull().alias("valid"), ts.alias("ts_utc"), utc_date(ts).alias("date"))
+    parsed = with_iso_utc(distinct, "text", "ts_utc")
+    return parsed.select(
+        "text", F.col("ts_utc").isNotNull().alias("valid"), "ts_utc", utc_date(F.col("ts_utc")).alias("date")
+    )
 
 
 def packet_field_audit(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:

@@ -94,16 +94,19 @@ def run_sync(
     configure(spark)
     checkpoint_root(spark)
     lines = ledger_lines(spark, catalog_root)
+    # Checkpoints: the listing (the ledger changes during the run), the
+    # decoded files (costly to redo) and the clip-dates already in the
+    # catalog (the catalog changes during the run). Everything else is a
+    # deterministic function of these three and is recomputed where needed.
     listed = listed_clips(raw_objects, lines, prefix).checkpoint(eager=True)
     pending = listed.where(~F.col("done"))
     typed = decode_pending(raw_objects, pending, prefix)
 
-    rows = decode.detection_rows(typed, keep=("key",)).checkpoint(eager=True)
+    rows = decode.detection_rows(typed, keep=("key",))
     dates = catalog_writer._dates(rows)
     present = catalog_writer.existing_clip_dates(spark, catalog_root, rows, dates).checkpoint(eager=True)
     written = rows.join(present, CLIP_DATE_COLUMNS, "left_anti").select("key", *DETECTION_COLUMNS)
-    written = written.checkpoint(eager=True)
-    write = catalog_writer.append_rows(spark, catalog_root, written.select(*DETECTION_COLUMNS))
+    write = catalog_writer.append_rows(spark, catalog_root, written.select(*DETECTION_COLUMNS), dates)
 
     rejected = decode.rejected_files(typed)
     if not rejected.isEmpty():
@@ -127,7 +130,6 @@ def run_sync(
             .cast("long")
             .alias("rows_written"),
         )
-        .checkpoint(eager=True)
     )
     return SyncResult(status, marked, rejected, written, write.files)
 

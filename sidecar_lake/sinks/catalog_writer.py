@@ -54,6 +54,11 @@ def _files_on(spark: SparkSession, path: str, dates: list[date]) -> DataFrame:
     )
 
 
+def _file_list(spark: SparkSession, path: str, dates: list[date]) -> list[str]:
+    """Files of the given dates, collected: bounded by the files of those dates."""
+    return [r["file_path"] for r in _files_on(spark, path, dates).collect()]
+
+
 def _rebalanced(rows: DataFrame) -> DataFrame:
     return rows.select(*DETECTION_COLUMNS).hint("rebalance", "date").sortWithinPartitions("date", *CLIP_ID_COLUMNS)
 
@@ -74,17 +79,21 @@ def existing_clip_dates(spark: SparkSession, catalog_root: str, rows: DataFrame,
     return existing.join(rows.select(*CLIP_DATE_COLUMNS).distinct(), CLIP_DATE_COLUMNS, "left_semi")
 
 
-def append_rows(spark: SparkSession, catalog_root: str, rows: DataFrame) -> CatalogWrite:
+def append_rows(
+    spark: SparkSession, catalog_root: str, rows: DataFrame, dates: list[date] | None = None
+) -> CatalogWrite:
     """Append rows (13 columns) under their date partitions; report new files.
 
-    ``rows`` should be materialized (checkpointed) by the caller, since it is
-    read once for its dates and once for the write.
+    ``rows`` must be deterministic (for instance derived from checkpointed
+    frames), since it is read for its dates and again for the write; pass
+    ``dates`` when they are known to save that pass.
     """
     path = detections_path(catalog_root)
-    dates = _dates(rows)
+    if dates is None:
+        dates = _dates(rows)
     if not dates:
         return CatalogWrite([], [], [])
-    before = _files_on(spark, path, dates).checkpoint(eager=True)
+    before = spark.createDataFrame([(f,) for f in _file_list(spark, path, dates)], "file_path string")
     _rebalanced(rows).write.mode("append").partitionBy("date").parquet(path)
     added = _files_on(spark, path, dates).join(before, "file_path", "left_anti")
     files = sorted(r["file_path"] for r in added.collect())
@@ -97,7 +106,7 @@ def append_new_rows(spark: SparkSession, catalog_root: str, rows: DataFrame) ->
     dates = _dates(rows)
     present = existing_clip_dates(spark, catalog_root, rows, dates).checkpoint(eager=True)
     fresh = rows.join(present, CLIP_DATE_COLUMNS, "left_anti").select(*DETECTION_COLUMNS)
-    return append_rows(spark, catalog_root, fresh.checkpoint(eager=True))
+    return append_rows(spark, catalog_root, fresh, dates)
 
 
 def rewrite_dates(

@@ -27,12 +27,12 @@ def object_name(moment: datetime) -> str:
 def append_keys(catalog_root: str, keys: DataFrame, moment: datetime | None = None) -> DataFrame | None:
     """Mark keys as processed with one UTC time for the whole call.
 
-    Returns the records written (key, processed_at), or None when there were
-    no keys, in which case nothing is written.
+    ``keys`` must be deterministic (for instance derived from a checkpointed
+    frame). Returns the records written (key, processed_at), or None when
+    there were no keys, in which case nothing is written.
     """
     moment = (moment or datetime.now(timezone.utc)).astimezone(timezone.utc)
     records = keys.select("key").distinct().select("key", F.lit(moment).alias("processed_at"))
-    records = records.checkpoint(eager=True)
     if records.isEmpty():
         return None
     (

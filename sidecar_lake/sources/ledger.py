@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidecar_lake import schema
-from sidecar_lake.functions.timestamps import parse_iso_utc
+from sidecar_lake.functions.timestamps import with_iso_utc
 
 # A line holding nothing but white space.
 _BLANK = r"^\s*$"
@@ -23,26 +23,22 @@ def parse_ledger(lines: DataFrame) -> DataFrame:
 
     Blank lines are skipped. A non-blank line that is not a JSON object with a
     text key fails the job and names its ledger object.
+
+    Each line is parsed once into a variant; the fields come out through a
+    generator, which keeps the optimizer from copying the parse into
+    predicates it infers on ``key`` (for example from a join).
     """
     blank = F.regexp_like(F.col("line"), F.lit(_BLANK))
-    kept = lines.where(~blank)
-    doc = F.try_parse_json("line")
+    docs = lines.where(~blank).select("manifest", "line_no", F.try_parse_json("line").alias("doc"))
+    doc = F.col("doc")
     key_type = F.schema_of_variant(F.try_variant_get(doc, "$.key", "variant"))
     good = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & (key_type == "STRING"), F.lit(False))
-    # The optimizer may evaluate this before the blank-line filter, so it must
-    # stay quiet on blank lines by itself.
-    key = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(good, F.try_variant_get(doc, "$.key", "string"))
-        .otherwise(F.raise_error(F.concat(F.lit("malformed ledger line in "), F.coalesce("manifest", F.lit("?")))))
-    )
-    processed_text = F.try_variant_get(doc, "$.processed_at", "string")
-    return kept.select(
-        "manifest",
-        "line_no",
-        key.alias("key"),
-        parse_iso_utc(processed_text).alias("processed_at"),
+    key = F.when(good, F.try_variant_get(doc, "$.key", "string")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed ledger line in "), F.coalesce("manifest", F.lit("?"))))
     )
+    record = F.struct(key.alias("key"), F.try_variant_get(doc, "$.processed_at", "string").alias("_text"))
+    parsed = docs.select("manifest", "line_no", F.inline(F.array(record)))
+    return with_iso_utc(parsed, "_text", "processed_at").drop("_text")
 
 
 def ledger_keys(lines: DataFrame) -> DataFrame:

@@ -147,10 +147,13 @@ def clips_newest_first(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataF
 
     The position comes from a global sort (range partitioning on the sort key)
     and per-partition offsets, not from an unpartitioned window, so no single
-    task has to hold every clip. The sorted rows are checkpointed first so the
-    counting pass and the numbering pass see the same partitions.
+    task has to hold every clip. The sorted rows are checkpointed (kept in
+    sort order, unlike a re-read Parquet table) so the counting pass and the
+    numbering pass see the same partitions; persisting first lets the
+    checkpoint reuse the sort instead of recomputing it.
     """
-    ordered = newest_first(summarize_clips(detections, prefix)).checkpoint(eager=True)
+    ordered = newest_first(summarize_clips(detections, prefix)).persist()
+    ordered = ordered.checkpoint(eager=True)
     return number_in_order(ordered, "position").select("position", *CLIP_SUMMARY_COLUMNS)
 
 

@@ -7,7 +7,7 @@ write and before the mark is harmless: the replay finds the clip-dates
 present and adds nothing. A clip that cannot be decoded or typed is reported
 and left unmarked, and does not stop the other clips.
 
-Intermediate results are checkpointed to the session's shared checkpoint
+Intermediate results are staged as Parquet in the session's shared checkpoint
 folder, which cuts lineage and keeps every later step, the status report
 included, from being recomputed against the updated catalog or ledger.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sidecar_lake.operators import decode
 from sidecar_lake.schema import CLIP_ID_COLUMNS, DETECTION_COLUMNS, RAW_PREFIX
-from sidecar_lake.session import checkpoint_root, configure
+from sidecar_lake.session import checkpoint_root, configure, stage
 from sidecar_lake.sinks import catalog_writer, ledger_writer
 from sidecar_lake.sinks.catalog_writer import CLIP_DATE_COLUMNS
 from sidecar_lake.sources.catalog import detections_path, ledger_path, read_detections
@@ -80,7 +80,7 @@ def dry_run(spark: SparkSession, raw_objects: DataFrame, catalog_root: str, pref
 
 def decode_pending(raw_objects: DataFrame, pending: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Read, decode and judge the bytes of the given keys only; materialized."""
-    return decode.decode_files(read_clip_bytes(raw_objects, pending, prefix)).checkpoint(eager=True)
+    return stage(decode.decode_files(read_clip_bytes(raw_objects, pending, prefix)), "decoded")
 
 
 def run_sync(
@@ -94,17 +94,17 @@ def run_sync(
     configure(spark)
     checkpoint_root(spark)
     lines = ledger_lines(spark, catalog_root)
-    # Checkpoints: the listing (the ledger changes during the run), the
+    # Staged: the listing (the ledger changes during the run), the
     # decoded files (costly to redo) and the clip-dates already in the
     # catalog (the catalog changes during the run). Everything else is a
     # deterministic function of these three and is recomputed where needed.
-    listed = listed_clips(raw_objects, lines, prefix).checkpoint(eager=True)
+    listed = stage(listed_clips(raw_objects, lines, prefix), "sync-listing")
     pending = listed.where(~F.col("done"))
     typed = decode_pending(raw_objects, pending, prefix)
 
     rows = decode.detection_rows(typed, keep=("key",))
     dates = catalog_writer._dates(rows)
-    present = catalog_writer.existing_clip_dates(spark, catalog_root, rows, dates).checkpoint(eager=True)
+    present = stage(catalog_writer.existing_clip_dates(spark, catalog_root, rows, dates), "present-clip-dates")
     written = rows.join(present, CLIP_DATE_COLUMNS, "left_anti").select("key", *DETECTION_COLUMNS)
     write = catalog_writer.append_rows(spark, catalog_root, written.select(*DETECTION_COLUMNS), dates)
 
@@ -167,7 +167,7 @@ def replace_clips(
     """
     configure(spark)
     typed = decode_pending(raw_objects, chosen.select("key").distinct(), prefix)
-    rows = choose_latest_key(decode.detection_rows(typed, keep=("key",))).checkpoint(eager=True)
+    rows = stage(choose_latest_key(decode.detection_rows(typed, keep=("key",))), "replacement-rows")
     ids = rows.select(*CLIP_ID_COLUMNS).distinct()
     write = catalog_writer.rewrite_dates(spark, catalog_root, ids, rows.select(*DETECTION_COLUMNS))
     accepted = typed.where(F.col("problem").isNull()).select("key")
@@ -186,7 +186,7 @@ def replace_changed_clips(
     spark: SparkSession, raw_objects: DataFrame, catalog_root: str, prefix: str = RAW_PREFIX
 ) -> ReplaceResult:
     """Upsert clips whose sidecar was uploaded again after it was processed."""
-    chosen = changed_keys(raw_objects, ledger_lines(spark, catalog_root), prefix).checkpoint(eager=True)
+    chosen = stage(changed_keys(raw_objects, ledger_lines(spark, catalog_root), prefix), "changed-keys")
     return replace_clips(spark, raw_objects, catalog_root, chosen, prefix)
 
 
@@ -212,7 +212,7 @@ def remove_orphans(
         "ts_key", video_key(F.col("session_id"), F.col("tier"), F.col("clip_id"), prefix)
     )
     present = raw_objects.select(F.col("key").alias("ts_key"))
-    orphans = clips.join(present, "ts_key", "left_anti").checkpoint(eager=True)
+    orphans = stage(clips.join(present, "ts_key", "left_anti"), "orphans")
     empty = spark.createDataFrame([], catalog.schema)
     write = catalog_writer.rewrite_dates(spark, catalog_root, orphans, empty)
     return orphans, write
@@ -229,8 +229,8 @@ def compact_ledger(
     unchanged.
     """
     lines = ledger_lines(spark, catalog_root)
-    replaced = lines.select("manifest").distinct().checkpoint(eager=True)
+    replaced = stage(lines.select("manifest").distinct(), "replaced-ledger-objects")
     records = parse_ledger(lines).groupBy("key").agg(F.min("processed_at").alias("processed_at"))
-    records = records.checkpoint(eager=True)
+    records = stage(records, "compacted-ledger")
     ledger_writer.write_compacted(catalog_root, records, moment or datetime.now(timezone.utc))
     return records, replaced

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC rendering of instants, Parquet timestamps that
 # other engines read as UTC microseconds (and that Spark pushes filters into),
@@ -56,6 +56,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Materialize a frame as Parquet in the shared work folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes the frame once
+    (an eager checkpoint of an unpersisted frame computes it twice) and the
+    read-back is columnar, so later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,11 +17,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidecar_lake import schema
 from sidecar_lake.schema import CLIP_ID_COLUMNS, DETECTION_COLUMNS
+from sidecar_lake.session import stage
 from sidecar_lake.sources.catalog import detections_path, read_detections, scan_detections
 
 CLIP_DATE_COLUMNS = [*CLIP_ID_COLUMNS, "date"]
@@ -41,22 +43,27 @@ def _dates(df: DataFrame) -> list[date]:
     return sorted(r["date"] for r in df.select("date").distinct().collect() if r["date"] is not None)
 
 
-def _files_on(spark: SparkSession, path: str, dates: list[date]) -> DataFrame:
-    """Data files holding rows of the given dates (read from file footers only)."""
-    scan = scan_detections(spark, path)
-    if scan is None:
-        return spark.createDataFrame([], "file_path string")
-    return (
-        scan
-        .where(F.col("date").isin(dates))
-        .select(F.col("_metadata.file_path").alias("file_path"))
-        .distinct()
-    )
+def _file_list(spark: SparkSession, path: str, dates: list[date]) -> list[str]:
+    """Data files under the given date partitions, listed on the driver.
 
+    The listing is limited to the touched partitions through a glob, so it is
+    bounded by the files of those dates; no file is opened.
+    """
+    if not dates:
+        return []
+    glob = f"{path}/date={{{','.join(d.isoformat() for d in dates)}}}"
+    try:
+        files = spark.read.schema(schema.DETECTIONS).option("basePath", path).parquet(glob).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return []
+        raise
+    return sorted(files)
 
-def _file_list(spark: SparkSession, path: str, dates: list[date]) -> list[str]:
-    """Files of the given dates, collected: bounded by the files of those dates."""
-    return [r["file_path"] for r in _files_on(spark, path, dates).collect()]
+
+def _added_files(spark: SparkSession, path: str, dates: list[date], before: list[str]) -> list[str]:
+    known = set(before)
+    return [f for f in _file_list(spark, path, dates) if f not in known]
 
 
 def _rebalanced(rows: DataFrame) -> DataFrame:
@@ -93,18 +100,16 @@ def append_rows(
         dates = _dates(rows)
     if not dates:
         return CatalogWrite([], [], [])
-    before = spark.createDataFrame([(f,) for f in _file_list(spark, path, dates)], "file_path string")
+    before = _file_list(spark, path, dates)
     _rebalanced(rows).write.mode("append").partitionBy("date").parquet(path)
-    added = _files_on(spark, path, dates).join(before, "file_path", "left_anti")
-    files = sorted(r["file_path"] for r in added.collect())
-    return CatalogWrite(files, dates, [])
+    return CatalogWrite(_added_files(spark, path, dates, before), dates, [])
 
 
 def append_new_rows(spark: SparkSession, catalog_root: str, rows: DataFrame) -> CatalogWrite:
     """Append only rows whose clip-date has no row in the catalog yet."""
-    rows = rows.select(*DETECTION_COLUMNS).checkpoint(eager=True)
+    rows = stage(rows.select(*DETECTION_COLUMNS), "new-rows")
     dates = _dates(rows)
-    present = existing_clip_dates(spark, catalog_root, rows, dates).checkpoint(eager=True)
+    present = stage(existing_clip_dates(spark, catalog_root, rows, dates), "present-clip-dates")
     fresh = rows.join(present, CLIP_DATE_COLUMNS, "left_anti").select(*DETECTION_COLUMNS)
     return append_rows(spark, catalog_root, fresh, dates)
 
@@ -122,17 +127,17 @@ def rewrite_dates(
     """
     path = detections_path(catalog_root)
     catalog = read_detections(spark, path)
-    ids = remove_ids.select(*CLIP_ID_COLUMNS).distinct().checkpoint(eager=True)
-    add = add_rows.select(*DETECTION_COLUMNS).checkpoint(eager=True)
+    ids = stage(remove_ids.select(*CLIP_ID_COLUMNS).distinct(), "removed-clips")
+    add = stage(add_rows.select(*DETECTION_COLUMNS), "added-rows")
     touched = catalog.join(ids, CLIP_ID_COLUMNS, "left_semi").select("date").unionByName(add.select("date"))
     dates = _dates(touched)
     if not dates:
         return CatalogWrite([], [], [])
     survivors = catalog.where(F.col("date").isin(dates)).join(ids, CLIP_ID_COLUMNS, "left_anti")
-    merged = survivors.select(*DETECTION_COLUMNS).unionByName(add).checkpoint(eager=True)
+    merged = stage(survivors.select(*DETECTION_COLUMNS).unionByName(add), "rewritten-dates")
     kept_dates = _dates(merged)
     emptied = [d for d in dates if d not in set(kept_dates)]
-    before = _files_on(spark, path, dates).checkpoint(eager=True)
+    before = _file_list(spark, path, dates)
     if kept_dates:
         (
             _rebalanced(merged)
@@ -144,9 +149,7 @@ def rewrite_dates(
     empty = spark.createDataFrame([], schema.DETECTIONS).drop("date")
     for day in emptied:
         empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
-    added = _files_on(spark, path, kept_dates).join(before, "file_path", "left_anti") if kept_dates else None
-    files = sorted(r["file_path"] for r in added.collect()) if added is not None else []
-    return CatalogWrite(files, dates, emptied)
+    return CatalogWrite(_added_files(spark, path, kept_dates, before), dates, emptied)
 
 
 def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | None = None) -> CatalogWrite:
@@ -166,8 +169,8 @@ def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | No
         dates = _dates(per_date)
     if not dates:
         return CatalogWrite([], [], [])
-    staged = catalog.where(F.col("date").isin(dates)).checkpoint(eager=True)
-    before = _files_on(spark, path, dates).checkpoint(eager=True)
+    staged = stage(catalog.where(F.col("date").isin(dates)), "compacted-dates")
+    before = _file_list(spark, path, dates)
     (
         _rebalanced(staged)
         .write.mode("overwrite")
@@ -175,8 +178,7 @@ def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | No
         .partitionBy("date")
         .parquet(path)
     )
-    added = _files_on(spark, path, dates).join(before, "file_path", "left_anti")
-    return CatalogWrite(sorted(r["file_path"] for r in added.collect()), dates, [])
+    return CatalogWrite(_added_files(spark, path, dates, before), dates, [])
 
 
 def import_detections(spark: SparkSession, catalog_root: str, detections: DataFrame) -> CatalogWrite:

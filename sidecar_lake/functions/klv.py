@@ -67,8 +67,11 @@ _U32 = ">I"
 _F32 = ">f"
 _U16 = ">H"
 
-# Quiet NaN bits written for a NaN float.
+# Quiet NaN bits written for a NaN float, and the float whose float32 they are.
 NAN_BITS = b"\x7f\xc0\x00\x00"
+_NAN = struct.unpack(">f", NAN_BITS)[0]
+# Largest finite float32; anything above rounds to infinity.
+_F32_MAX = 3.4028235677973366e38
 
 
 class DecodedFile:
@@ -151,27 +154,6 @@ def decode_file(data: bytes) -> DecodedFile:
     return out
 
 
-def _text(tag: int, value: str) -> bytes:
-    raw = value.encode("utf-8")
-    if len(raw) > 255:
-        raise ValueError(f"value of tag 0x{tag:02X} is {len(raw)} bytes; at most 255 fit")
-    return bytes((tag, len(raw))) + raw
-
-
-def _uint(tag: int, value: int) -> bytes:
-    return bytes((tag, 4)) + struct.pack(_U32, value)
-
-
-def _float(tag: int, value: float) -> bytes:
-    if math.isnan(value):
-        return bytes((tag, 4)) + NAN_BITS
-    try:
-        return bytes((tag, 4)) + struct.pack(_F32, value)
-    except OverflowError:
-        # Beyond the float32 range the nearest value is an infinity.
-        return bytes((tag, 4)) + struct.pack(_F32, math.copysign(math.inf, value))
-
-
 def encode_packet(
     session_id: str,
     clip_id: str,
@@ -188,21 +170,44 @@ def encode_packet(
     """One packet with all 11 fields, in the fixed order the encoder writes.
 
     Integers are unsigned 32-bit and reals the nearest float32, both
-    big-endian; text is UTF-8 and may be at most 255 bytes.
+    big-endian; text is UTF-8 and may be at most 255 bytes. NaN is written as
+    the quiet NaN 0x7FC00000 whatever its sign or payload.
     """
-    payload = b"".join(
-        (
-            _text(TAG_SESSION_ID, session_id),
-            _text(TAG_CLIP_ID, clip_id),
-            _uint(TAG_FRAME_ID, frame_id),
-            _text(TAG_TIMESTAMP, timestamp),
-            _uint(TAG_TRACK_ID, track_id),
-            _text(TAG_CLASS_NAME, class_name),
-            _float(TAG_CONFIDENCE, confidence),
-            _float(TAG_X1, x1),
-            _float(TAG_Y1, y1),
-            _float(TAG_X2, x2),
-            _float(TAG_Y2, y2),
-        )
+    texts = [v.encode("utf-8") for v in (session_id, clip_id, timestamp, class_name)]
+    for tag, raw in zip((TAG_SESSION_ID, TAG_CLIP_ID, TAG_TIMESTAMP, TAG_CLASS_NAME), texts):
+        if len(raw) > 255:
+            raise ValueError(f"value of tag 0x{tag:02X} is {len(raw)} bytes; at most 255 fit")
+    sid, cid, ts, cls = texts
+    reals = [_NAN if math.isnan(v) else v for v in (confidence, x1, y1, x2, y2)]
+    layout = (
+        f">2B{len(sid)}s2B{len(cid)}s2BI2B{len(ts)}s2BI2B{len(cls)}s"
+        "2Bf2Bf2Bf2Bf2Bf"
+    )
+    values = (
+        TAG_SESSION_ID, len(sid), sid,
+        TAG_CLIP_ID, len(cid), cid,
+        TAG_FRAME_ID, 4, frame_id,
+        TAG_TIMESTAMP, len(ts), ts,
+        TAG_TRACK_ID, 4, track_id,
+        TAG_CLASS_NAME, len(cls), cls,
+        TAG_CONFIDENCE, 4, reals[0],
+        TAG_X1, 4, reals[1],
+        TAG_Y1, 4, reals[2],
+        TAG_X2, 4, reals[3],
+        TAG_Y2, 4, reals[4],
     )
+    try:
+        payload = struct.pack(layout, *values)
+    except OverflowError:
+        # A real beyond the float32 range: its nearest float32 is an infinity.
+        clipped = [math.copysign(math.inf, v) if abs(v) > _F32_MAX else v for v in reals]
+        payload = struct.pack(layout, *values[:18], *_interleave(clipped))
     return struct.pack(_U16, len(payload)) + payload
+
+
+def _interleave(reals: list[float]) -> list:
+    tags = (TAG_CONFIDENCE, TAG_X1, TAG_Y1, TAG_X2, TAG_Y2)
+    out: list = []
+    for tag, value in zip(tags, reals):
+        out += [tag, 4, value]
+    return out

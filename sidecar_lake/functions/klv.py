@@ -93,7 +93,8 @@ class DecodedFile:
 def decode_file(data: bytes) -> DecodedFile:
     """Decode a whole sidecar; an empty file has no packets and no error.
 
-    Unknown tags are skipped and a repeated tag keeps its last value. A
+    Floats are returned rounded to 4 decimals, ties to even. Unknown tags are
+    skipped and a repeated tag keeps its last value. A
     truncated header or payload, a numeric value that is not 4 bytes, invalid
     UTF-8 and a triplet running past its packet's end are errors.
     """
@@ -141,7 +142,9 @@ def decode_file(data: bytes) -> DecodedFile:
                     if tag in _UINT_TAGS:
                         values[slot] = struct.unpack_from(_U32, view, pos)[0]
                     else:
-                        values[slot] = struct.unpack_from(_F32, view, pos)[0]
+                        # Widened to a double and rounded to 4 decimals,
+                        # ties to even; NaN, infinities and -0.0 keep their sign.
+                        values[slot] = round(struct.unpack_from(_F32, view, pos)[0], 4)
                 else:
                     try:
                         values[slot] = bytes(view[pos : pos + size]).decode("utf-8")

@@ -3,9 +3,9 @@
 Packets of a file must be read in order (each offset depends on the one
 before), so parallelism is across files: ``mapInArrow`` turns each file row
 into one row holding an array of its packets, plus the file's decode error.
-The same pass types each packet (its UTC time and first problem) and judges
-the whole file, since a file is accepted or rejected as a unit; rounding,
-narrowing and exploding into rows then run as JVM column expressions. A
+The same pass rounds floats, types each packet (its UTC time and first
+problem) and judges the whole file, since a file is accepted or rejected as a
+unit; narrowing and exploding into rows then run as JVM column expressions. A
 file's packets never leave the task that decoded them, so deciding whether a
 whole clip is accepted needs no shuffle.
 """
@@ -151,11 +151,6 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores * 2, "key")
 
 
-def _rounded(value: Column) -> Column:
-    """Round a widened float to 4 decimals, ties to even; NaN stays NaN."""
-    return F.bround(value, 4)
-
-
 def decode_and_type(files: DataFrame) -> DataFrame:
     """Decode files (key, tier, content, ...) and judge each one; see ``decode_files``."""
     return decode_files(files)
@@ -164,15 +159,12 @@ def decode_and_type(files: DataFrame) -> DataFrame:
 def packet_rows(decoded: DataFrame) -> DataFrame:
     """One row per packet of every file that decodes without error.
 
-    Columns: key, packet_no and the 11 fields, floats rounded to 4 decimals.
+    Columns: key, packet_no and the 11 fields; the decoder has rounded the
+    floats to 4 decimals.
     """
     ok = decoded.where(F.col("decode_error").isNull())
     exploded = ok.select("key", F.inline("packets"))
-    return exploded.select(
-        "key",
-        "packet_no",
-        *[_rounded(F.col(c)).alias(c) if c in FLOAT_FIELDS else F.col(c) for c in PACKET_FIELDS],
-    )
+    return exploded.select("key", "packet_no", *PACKET_FIELDS)
 
 
 def detection_rows(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -180,8 +172,8 @@ def detection_rows(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``tier`` comes from the file's key; ``session_id`` and ``clip_id`` come
     from the packets and are never compared with the key. Repeated packets
-    stay repeated rows. Columns named in ``keep`` (such as ``key``) are
-    carried along in front.
+    stay repeated rows; the rounded floats are narrowed to FLOAT. Columns
+    named in ``keep`` (such as ``key``) are carried along in front.
     """
     accepted = typed.where(F.col("problem").isNull())
     exploded = accepted.select(*keep, "tier", F.explode("packets").alias("p"))
@@ -197,7 +189,7 @@ def detection_rows(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "date": utc_date(p["ts_utc"]),
     }
     for name in FLOAT_FIELDS:
-        values[name] = _rounded(p[name]).cast("float")
+        values[name] = p[name].cast("float")
     return exploded.select(*keep, *[values[c].alias(c) for c in DETECTION_COLUMNS])
 
 

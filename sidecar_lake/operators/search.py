@@ -152,11 +152,23 @@ def clips_newest_first(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataF
     numbering pass see the same partitions; persisting first lets the
     checkpoint reuse the sort instead of recomputing it.
     """
-    ordered = newest_first(summarize_clips(detections, prefix)).persist()
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpoint_sorted(newest_first(summarize_clips(detections, prefix)))
     return number_in_order(ordered, "position").select("position", *CLIP_SUMMARY_COLUMNS)
 
 
+def checkpoint_sorted(ordered: DataFrame) -> DataFrame:
+    """A reliable checkpoint of a sorted frame that keeps its partition order.
+
+    The frame is cached while the checkpoint is written, so the sort runs
+    once, and the cache is released as soon as the checkpoint exists.
+    """
+    ordered = ordered.persist()
+    try:
+        return ordered.checkpoint(eager=True)
+    finally:
+        ordered.unpersist()
+
+
 def number_in_order(ordered: DataFrame, name: str) -> DataFrame:
     """Add a 1-based BIGINT row number in a materialized frame's order.
 
@@ -188,15 +200,15 @@ def clip_video_keys(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataFram
 def clip_detections(detections: DataFrame, session_id: str, clip_id: str) -> DataFrame:
     """Every row of one clip, in any tier, in frame order with a 1-based ``seq``.
 
-    One clip's rows are few, so a window over the filtered rows is cheap.
-    Floats sort NaN last, as Spark orders NaN above every number.
+    The rows are globally sorted and numbered per partition (see
+    ``number_in_order``), so even a clip with a very large share of all rows
+    is never gathered into one task. Floats sort NaN last, as Spark orders
+    NaN above every number.
     """
     order = ["tier", "frame_id", "track_id", "timestamp", "class_name", "confidence", "x1", "y1", "x2", "y2"]
     kept = detections.where((F.col("session_id") == session_id) & (F.col("clip_id") == clip_id))
-    return kept.select(
-        F.row_number().over(Window.orderBy(*[F.col(c).asc() for c in order])).cast("long").alias("seq"),
-        *kept.columns,
-    )
+    ordered = checkpoint_sorted(kept.orderBy(*[F.col(c).asc() for c in order]))
+    return number_in_order(ordered, "seq")
 
 
 def class_counts(detections: DataFrame) -> DataFrame:

@@ -135,20 +135,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     timestamp. An empty file has no packets and is accepted.
     """
     out = T.StructType([f for f in files.schema.fields if f.name != "content"] + _DECODE_FIELDS)
-    return spread_files(files).mapInArrow(_decode_batches, out)
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core a share of the files when the input has fewer splits.
-
-    Decoding costs CPU per byte, so a raw area stored in a few large Parquet
-    files is hash-partitioned on the key before decoding. A raw area that
-    already has a split per core is decoded where it is read, moving no bytes.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores * 2, "key")
+    return files.mapInArrow(_decode_batches, out)
 
 
 def decode_and_type(files: DataFrame) -> DataFrame:

@@ -45,6 +45,21 @@ def list_clips(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     )
 
 
+def spread(files: DataFrame, source: DataFrame) -> DataFrame:
+    """Give every core a share of the files when the source has fewer splits.
+
+    Decoding costs CPU per byte, so a raw area stored in a few large Parquet
+    files is hash-partitioned on the key before decoding. A raw area that
+    already has a split per core is decoded where it is read, moving no
+    bytes. Only the source scan is asked for its splits, which plans the scan
+    without running anything.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores * 2, "key")
+
+
 def read_clip_bytes(raw_objects: DataFrame, keys: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """The bytes of the chosen clip keys only: key, tier, content.
 
@@ -54,25 +69,24 @@ def read_clip_bytes(raw_objects: DataFrame, keys: DataFrame, prefix: str = RAW_P
     chosen = keys.select("key").distinct()
     blobs = raw_objects.where(F.col("key").startswith(normalize_prefix(prefix))).select("key", "content")
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
-    return blobs.join(chosen, "key", "left_semi").select(
+    chosen_blobs = blobs.join(chosen, "key", "left_semi").select(
         "key", parts.tier.alias("tier"), F.coalesce("content", F.lit(b"")).alias("content")
     )
+    return spread(chosen_blobs, blobs)
 
 
 def all_clip_bytes(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Every clip sidecar's key, tier, upload time and content."""
     prefix = normalize_prefix(prefix)
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
-    return (
-        raw_objects.where(F.col("key").startswith(prefix))
-        .where(parts.ok)
-        .select(
-            "key",
-            parts.tier.alias("tier"),
-            "modified_at",
-            F.coalesce("content", F.lit(b"")).alias("content"),
-        )
+    scan = raw_objects.where(F.col("key").startswith(prefix))
+    clips = scan.where(parts.ok).select(
+        "key",
+        parts.tier.alias("tier"),
+        "modified_at",
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
+    return spread(clips, scan)
 
 
 def objects_from_files(spark: SparkSession, root: str) -> DataFrame:

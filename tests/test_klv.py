@@ -177,3 +177,23 @@ def test_failing_file_gives_no_packet_rows(spark):
     decoded = decode.decode_files(df)
     assert decode.packet_rows(decoded).count() == 0
     assert [tuple(r) for r in decode.decode_errors(decoded).collect()] == [("raw/s/t/c.klv", "truncated_header", 1)]
+
+
+def test_packets_table_function_in_sql(spark):
+    from sidecar_lake.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    df = _files(
+        spark,
+        [("raw/s/t/a.klv", "t", bytearray(COMPLETE * 2)), ("raw/s/t/c.klv", "t", bytearray(COMPLETE + bytes.fromhex("07")))],
+    )
+    df.createOrReplaceTempView("sidecar_files")
+    rows = spark.sql(
+        "SELECT key, p.packet_no, p.frame_id, p.confidence, p.error "
+        "FROM sidecar_files, LATERAL klv_packets(content) p ORDER BY key, packet_no"
+    ).collect()
+    assert [tuple(r) for r in rows] == [
+        ("raw/s/t/a.klv", 0, 3, 0.25, None),
+        ("raw/s/t/a.klv", 1, 3, 0.25, None),
+        ("raw/s/t/c.klv", 1, None, None, "truncated_header"),
+    ]

@@ -53,7 +53,6 @@ _TAG_SLOT = {
 }
 _UINT_TAGS = frozenset({TAG_FRAME_ID, TAG_TRACK_ID})
 _FLOAT_TAGS = frozenset({TAG_CONFIDENCE, TAG_X1, TAG_Y1, TAG_X2, TAG_Y2})
-_TEXT_TAGS = frozenset({TAG_TIMESTAMP, TAG_CLASS_NAME, TAG_SESSION_ID, TAG_CLIP_ID})
 
 # Decode error reasons, in the words the quarantine table uses.
 TRUNCATED_HEADER = "truncated_header"

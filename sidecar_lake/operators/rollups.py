@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidecar_lake.functions.keys import video_key
 from sidecar_lake.functions.timestamps import utc_date, utc_hour, week_start
 from sidecar_lake.operators.search import summarize_clips
 from sidecar_lake.schema import CLIP_ID_COLUMNS, NEAR_MISSES, RAW_PREFIX
@@ -266,8 +265,3 @@ def frame_gap_report(detections: DataFrame) -> DataFrame:
             F.col("last_frame").cast("long") - F.col("first_frame").cast("long") + 1 - F.col("frames_with_detections"),
         )
     )
-
-
-def clip_video_key_column(prefix: str = RAW_PREFIX):
-    """The video key of the clip named by a row's identity columns."""
-    return video_key(F.col("session_id"), F.col("tier"), F.col("clip_id"), prefix)

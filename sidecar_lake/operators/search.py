@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions.keys import video_key
-from sidecar_lake.functions.timestamps import utc_date
 from sidecar_lake.schema import CLIP_ID_COLUMNS, CLIP_SUMMARY_COLUMNS, NEAR_MISSES, RAW_PREFIX
 
 
@@ -232,8 +231,3 @@ def class_tier_counts(detections: DataFrame) -> DataFrame:
 def catalog_sample(detections: DataFrame, n: int = 100) -> DataFrame:
     """A small sample of unchanged catalog rows for inspection (at most ``n``)."""
     return detections.limit(n)
-
-
-def with_utc_date(df: DataFrame, ts: str = "timestamp", name: str = "date") -> DataFrame:
-    """Add the UTC date of a timestamp column."""
-    return df.withColumn(name, utc_date(F.col(ts)))

@@ -29,9 +29,6 @@ from sidecar_lake.sources.catalog import detections_path, ledger_path, read_dete
 from sidecar_lake.sources.ledger import ledger_keys, lines_from_files, parse_ledger
 from sidecar_lake.sources.raw_area import list_clips, read_clip_bytes
 
-STATUS_COLUMNS = ["key", "status", "rows_written"]
-
-
 @dataclass
 class SyncResult:
     """The outcome of one sync run; every frame is materialized."""

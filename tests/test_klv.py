@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from sidecar_lake.functions import klv
 from sidecar_lake.operators import decode

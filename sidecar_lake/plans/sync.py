@@ -27,6 +27,7 @@ from sidecar_lake.sinks import catalog_writer, ledger_writer
 from sidecar_lake.sinks.catalog_writer import CLIP_DATE_COLUMNS
 from sidecar_lake.sources.catalog import detections_path, ledger_path, read_detections
 from sidecar_lake.sources.ledger import ledger_keys, lines_from_files, parse_ledger
+from sidecar_lake.sources.raw_area import metadata as raw_metadata
 from sidecar_lake.sources.raw_area import list_clips, read_clip_bytes
 
 @dataclass
@@ -208,7 +209,7 @@ def remove_orphans(
     clips = catalog.select(*CLIP_ID_COLUMNS).distinct().withColumn(
         "ts_key", video_key(F.col("session_id"), F.col("tier"), F.col("clip_id"), prefix)
     )
-    present = raw_objects.select(F.col("key").alias("ts_key"))
+    present = raw_metadata(raw_objects).select(F.col("key").alias("ts_key"))
     orphans = stage(clips.join(present, "ts_key", "left_anti"), "orphans")
     empty = spark.createDataFrame([], catalog.schema)
     write = catalog_writer.rewrite_dates(spark, catalog_root, orphans, empty)

@@ -1,16 +1,17 @@
 """The raw object area: clip sidecars, their videos and session summaries.
 
-The area is read as a table of objects (key, size, modified_at, content). A
-listing never selects ``content``, so Parquet column pruning keeps the bytes
-unread; only the clips a job decides to decode have their bytes read.
+The area is either a table of objects (key, size, modified_at, content) or a
+``FileTree`` of files. A listing never touches contents: from a table it does
+not select ``content``, so Parquet column pruning keeps the bytes unread; from
+a file tree it lists file metadata only. Only the clips a job decides to
+decode have their bytes read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidecar_lake import schema
 from sidecar_lake.functions.keys import clip_key_parts, normalize_prefix
 from sidecar_lake.schema import RAW_PREFIX, SIDECAR_SUFFIX
 
@@ -26,14 +27,24 @@ def parse_clip_keys(keys: DataFrame, prefix: str = RAW_PREFIX, key_col: str = "k
     )
 
 
-def list_clips(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+def metadata(raw_objects) -> DataFrame:
+    """key, size and modified_at of a raw area given as a table or a file tree."""
+    from sidecar_lake.sources.file_tree import FileTree
+
+    if isinstance(raw_objects, FileTree):
+        return raw_objects.listing()
+    return raw_objects.select("key", "size", "modified_at")
+
+
+def list_clips(raw_objects, prefix: str = RAW_PREFIX) -> DataFrame:
     """Every clip sidecar with its size and upload time, contents unread.
 
-    The literal prefix reaches the scan as a pushed filter; zero-byte sidecars
-    are listed like any other.
+    ``raw_objects`` is the objects table or a ``FileTree``. The literal prefix
+    reaches a table scan as a pushed filter; zero-byte sidecars are listed
+    like any other.
     """
     prefix = normalize_prefix(prefix)
-    objects = raw_objects.select("key", "size", "modified_at").where(F.col("key").startswith(prefix))
+    objects = metadata(raw_objects).where(F.col("key").startswith(prefix))
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
     return objects.where(parts.ok).select(
         "key",
@@ -60,13 +71,21 @@ def spread(files: DataFrame, source: DataFrame) -> DataFrame:
     return files.repartition(cores * 2, "key")
 
 
-def read_clip_bytes(raw_objects: DataFrame, keys: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """The bytes of the chosen clip keys only: key, tier, content.
 
     ``keys`` has a ``key`` column decided beforehand (for instance the pending
     clips). A missing object's content is empty, never null.
     """
+    from sidecar_lake.sources.file_tree import FileTree
+
     chosen = keys.select("key").distinct()
+    if isinstance(raw_objects, FileTree):
+        parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
+        spread_keys = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism * 2, "key")
+        return raw_objects.read(spread_keys).select(
+            "key", parts.tier.alias("tier"), F.coalesce("content", F.lit(b"")).alias("content")
+        )
     blobs = raw_objects.where(F.col("key").startswith(normalize_prefix(prefix))).select("key", "content")
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
     chosen_blobs = blobs.join(chosen, "key", "left_semi").select(
@@ -75,8 +94,13 @@ def read_clip_bytes(raw_objects: DataFrame, keys: DataFrame, prefix: str = RAW_P
     return spread(chosen_blobs, blobs)
 
 
-def all_clip_bytes(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+def all_clip_bytes(raw_objects, prefix: str = RAW_PREFIX) -> DataFrame:
     """Every clip sidecar's key, tier, upload time and content."""
+    from sidecar_lake.sources.file_tree import FileTree
+
+    if isinstance(raw_objects, FileTree):
+        listed = list_clips(raw_objects, prefix).select("key", "tier", "modified_at")
+        return listed.join(read_clip_bytes(raw_objects, listed, prefix).drop("tier"), "key")
     prefix = normalize_prefix(prefix)
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
     scan = raw_objects.where(F.col("key").startswith(prefix))
@@ -87,29 +111,3 @@ def all_clip_bytes(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFram
         F.coalesce("content", F.lit(b"")).alias("content"),
     )
     return spread(clips, scan)
-
-
-def objects_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """A raw area stored as files, as the objects table (key relative to ``root``).
-
-    Spark's binary file source lists the tree in parallel; selecting only the
-    metadata columns leaves file contents unread.
-    """
-    base = root.rstrip("/") + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    return files.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]), "").alias("key"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in schema.RAW_OBJECTS.fields])
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -14,7 +13,6 @@ from sidecar_lake.operators import decode
 from sidecar_lake.plans import ingest_reports, reports, sync
 from sidecar_lake.schema import DETECTION_COLUMNS, RAW_OBJECTS
 from sidecar_lake.sources import tables
-from sidecar_lake.sources.raw_area import list_clips, objects_from_files
 
 from conftest import data_dir
 
@@ -105,26 +103,6 @@ def test_approx_distinct_tracks_within_tolerance(spark):
             assert abs(g["tracks"] - r["tracks"]) <= 0.05 * r["tracks"]
 
 
-def test_raw_area_from_files_lists_like_the_table(spark, work_dir):
-    # Made-up object tree for the test; names carry a space, '%', '+', ':' and '['.
-    root = os.path.join(work_dir, "area")
-    objects = {
-        "raw/gate lot%+:[1/hits/c1.klv": klv.encode_packet("s", "c1", 0, "2030-03-01T10:00:00Z", 1, "car", 0.5, 0, 0, 1, 1),
-        "raw/gate lot%+:[1/hits/c1.ts": b"video",
-        "raw/gate/near_misses/c2.klv": klv.encode_packet("s", "c2", 0, "2030-03-01T10:00:00Z", 1, "car", 0.5, 0, 0, 1, 1),
-    }
-    for key, data in objects.items():
-        path = os.path.join(root, key)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "wb") as fh:
-            fh.write(data)
-    listed = objects_from_files(spark, root)
-    got = {r["key"]: (r["size"], bytes(r["content"])) for r in listed.collect()}
-    assert got == {k.replace("raw/", "", 0): (len(v), v) for k, v in objects.items()}
-    clips = sorted(r["key"] for r in list_clips(listed).collect())
-    assert clips == ["raw/gate lot%+:[1/hits/c1.klv", "raw/gate/near_misses/c2.klv"]
-
-
 def test_ledger_compaction_keeps_key_set_and_first_time(spark, work_dir):
     raw = spark.createDataFrame(
         [("raw/s/hits/a.klv", 0, datetime(2026, 10, 1, tzinfo=timezone.utc), bytearray(b""))], RAW_OBJECTS

@@ -287,3 +287,33 @@ def test_stream_restarts_match_the_batch_sync(spark, work_dir):
     run_stream_until_idle(spark, landing, stream_root, checkpoint)
     assert catalog_rows(spark, stream_root) == catalog_rows(spark, batch_root)
     assert sorted(r["key"] for r in sync.ledger_lines(spark, stream_root).select(F.get_json_object("line", "$.key").alias("key")).collect()) == sorted(o[0] for o in objects)
+
+
+def test_sync_over_a_file_tree_matches_the_table(spark, work_dir):
+    from sidecar_lake.sources.file_tree import FileTree
+
+    # Made-up object tree: odd names, a zero-byte sidecar and a corrupt one.
+    objects = [
+        obj("raw/gate lot%+:[é/hits/c1.klv", clip_bytes("s1", "c1", ["2030-03-01T10:00:00Z"] * 2)),
+        obj("raw/gate lot%+:[é/hits/c1.ts", b"video"),
+        obj("raw/s2/near_misses/c2.klv", clip_bytes("s2", "c2", ["2030-03-02T11:00:00Z"])),
+        obj("raw/s2/near_misses/empty.klv", b""),
+        obj("raw/s2/near_misses/bad.klv", b"\x07"),
+        obj("raw/s2/session_summary.json", b"{}"),
+        obj("raw/_s3/hits/.c3.klv", clip_bytes("s3", "c3", ["2030-03-03T00:00:00Z"])),
+    ]
+    tree = os.path.join(work_dir, "area")
+    for key, data, _ in objects:
+        path = os.path.join(tree, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data or b"")
+    area = FileTree(spark, tree)
+    listing = {r["key"]: r["size"] for r in area.listing().collect()}
+    assert listing == {k: len(v or b"") for k, v, _ in objects}
+    by_tree = sync.run_sync(spark, area, os.path.join(work_dir, "from-tree"))
+    by_table = sync.run_sync(spark, raw_area(spark, objects), os.path.join(work_dir, "from-table"))
+    assert statuses(by_tree) == statuses(by_table)
+    assert statuses(by_tree)["raw/s2/near_misses/empty.klv"] == ("processed", 0)
+    assert statuses(by_tree)["raw/s2/near_misses/bad.klv"] == ("failed", 0)
+    assert catalog_rows(spark, os.path.join(work_dir, "from-tree")) == catalog_rows(spark, os.path.join(work_dir, "from-table"))

@@ -36,4 +36,7 @@ class KlvPackets:
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Register ``klv_packets`` for use in ``spark.sql``."""
+    from sidecar_lake.session import configure
+
+    configure(spark)
     spark.udtf.register("klv_packets", KlvPackets)

@@ -37,6 +37,21 @@ class FileTree:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fan_out_depth = fan_out_depth
+        self._known: DataFrame | None = None
+
+    def restricted(self, listing: DataFrame) -> FileTree:
+        """The same tree seen through a given listing (key, size, modified_at).
+
+        Used when the objects to consider are already known, for instance the
+        files a stream has just seen arrive.
+        """
+        view = FileTree(self.spark, self.root, self.fan_out_depth)
+        view._known = listing.select("key", "size", "modified_at")
+        return view
+
+    def base_path(self) -> str:
+        """The tree's root as a path of its file system (no scheme)."""
+        return self._fs()[1]
 
     def _fs(self):
         fs, base = pafs.FileSystem.from_uri(self.root)
@@ -44,6 +59,8 @@ class FileTree:
 
     def listing(self) -> DataFrame:
         """key, size and modified_at of every file, contents unread."""
+        if self._known is not None:
+            return self._known
         fs, base = self._fs()
         shallow: list = []
         folders = [base]

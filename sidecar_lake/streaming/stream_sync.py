@@ -71,3 +71,54 @@ def run_stream_until_idle(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_file_tree_sync_stream(
+    spark: SparkSession,
+    root: str,
+    catalog_root: str,
+    checkpoint_dir: str,
+    prefix: str = RAW_PREFIX,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """The streaming sync over a raw area stored as a folder tree.
+
+    Spark's binary file stream reports files as they arrive (only their path,
+    length and modification time are selected, so no bytes are read); each
+    micro-batch runs the batch sync over the tree restricted to the arrived
+    keys, which reads just their bytes. That stream does not report zero-byte
+    files or names starting with ``.`` or ``_``; the batch sync over the whole
+    tree picks those up.
+    """
+    import re
+
+    from pyspark.sql import functions as F
+
+    from sidecar_lake.sources.file_tree import FileTree
+
+    configure(spark)
+    tree = FileTree(spark, root)
+    base = tree.base_path().rstrip("/")
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", _NO_AGE_LIMIT)
+        .load(root)
+        .select(
+            F.regexp_extract("path", "^.*?" + re.escape(base + "/") + "(.*)$", 1).alias("key"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        run_sync(batch.sparkSession, tree.restricted(batch), catalog_root, prefix)
+
+    writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

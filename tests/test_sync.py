@@ -317,3 +317,31 @@ def test_sync_over_a_file_tree_matches_the_table(spark, work_dir):
     assert statuses(by_tree)["raw/s2/near_misses/empty.klv"] == ("processed", 0)
     assert statuses(by_tree)["raw/s2/near_misses/bad.klv"] == ("failed", 0)
     assert catalog_rows(spark, os.path.join(work_dir, "from-tree")) == catalog_rows(spark, os.path.join(work_dir, "from-table"))
+
+
+def test_file_tree_stream_matches_the_batch_sync(spark, work_dir):
+    from sidecar_lake.sources.file_tree import FileTree
+    from sidecar_lake.streaming.stream_sync import start_file_tree_sync_stream
+
+    tree = os.path.join(work_dir, "area")
+    waves = [
+        [obj(f"raw/s{i}/hits/c{i}.klv", clip_bytes(f"s{i}", f"c{i}", [f"2030-03-0{1 + i}T10:00:00Z"] * (i + 1))) for i in range(3)],
+        [obj("raw/s9/near_misses/late.klv", clip_bytes("s9", "late", ["2000-01-01T00:00:00"]))],
+    ]
+    checkpoint = os.path.join(work_dir, "checkpoint")
+    stream_root = os.path.join(work_dir, "stream")
+    for wave in waves:
+        for key, data, _ in wave:
+            path = os.path.join(tree, key)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as fh:
+                fh.write(data)
+        # An old modification time must not keep a file out of the stream.
+        os.utime(path, (0, 0))
+        query = start_file_tree_sync_stream(spark, tree, stream_root, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+    batch_root = os.path.join(work_dir, "batch")
+    sync.run_sync(spark, FileTree(spark, tree), batch_root)
+    assert catalog_rows(spark, stream_root) == catalog_rows(spark, batch_root)
+    assert len(catalog_rows(spark, stream_root)) == 1 + 2 + 3 + 1

@@ -87,8 +87,13 @@ def run_sync(
     catalog_root: str,
     prefix: str = RAW_PREFIX,
     processed_at: datetime | None = None,
+    table: str | None = None,
 ) -> SyncResult:
-    """One idempotent pass: ingest every clip sidecar not yet in the ledger."""
+    """One idempotent pass: ingest every clip sidecar not yet in the ledger.
+
+    With ``table``, the catalog is also published (or refreshed) as that
+    table afterwards, so dates written by this run become visible to it.
+    """
     configure(spark)
     checkpoint_root(spark)
     lines = ledger_lines(spark, catalog_root)
@@ -129,6 +134,10 @@ def run_sync(
             .alias("rows_written"),
         )
     )
+    if table is not None:
+        from sidecar_lake.sinks.catalog_table import register_catalog
+
+        register_catalog(spark, catalog_root, table)
     return SyncResult(status, marked, rejected, written, write.files)
 
 

@@ -345,3 +345,35 @@ def test_file_tree_stream_matches_the_batch_sync(spark, work_dir):
     sync.run_sync(spark, FileTree(spark, tree), batch_root)
     assert catalog_rows(spark, stream_root) == catalog_rows(spark, batch_root)
     assert len(catalog_rows(spark, stream_root)) == 1 + 2 + 3 + 1
+
+
+def test_date_bounds_prune_partitions_and_empty_catalog_fails(spark, work_dir):
+    from sidecar_lake.operators.search import clip_search
+    from sidecar_lake.sources.catalog import EmptyCatalogError, catalog_scan
+
+    with pytest.raises(EmptyCatalogError):
+        catalog_scan(spark, detections_path(work_dir))
+    sync.run_sync(spark, basic_area(spark), work_dir)
+    found = clip_search(
+        open_catalog(spark, work_dir),
+        since=datetime(2030, 3, 2, tzinfo=timezone.utc),
+        until=datetime(2030, 3, 3, tzinfo=timezone.utc),
+    )
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        found.explain()
+    plan = text.getvalue()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2030-03-02" in plan
+    assert [r["clip_id"] for r in found.collect()] == ["c2"]
+
+
+def test_sync_refreshes_a_published_table(spark, work_dir):
+    raw = basic_area(spark)
+    table = "lake_test.synced_" + os.path.basename(work_dir).replace("-", "_")
+    sync.run_sync(spark, raw.where(F.col("key").contains("c1")), work_dir, table=table)
+    assert spark.table(table).count() == 2
+    sync.run_sync(spark, raw, work_dir, table=table)
+    assert spark.table(table).count() == 3

@@ -98,7 +98,8 @@ def decode_file(data: bytes) -> DecodedFile:
     UTF-8 and a triplet running past its packet's end are errors.
     """
     out = DecodedFile()
-    view = memoryview(data)
+    data = bytes(data)
+    view = data
     end_of_file = len(data)
     pos = 0
     packet_no = 0
@@ -146,7 +147,7 @@ def decode_file(data: bytes) -> DecodedFile:
                         values[slot] = round(struct.unpack_from(_F32, view, pos)[0], 4)
                 else:
                     try:
-                        values[slot] = bytes(view[pos : pos + size]).decode("utf-8")
+                        values[slot] = data[pos : pos + size].decode("utf-8")
                     except UnicodeDecodeError:
                         out.error, out.error_packet = BAD_UTF8, packet_no
                         return out

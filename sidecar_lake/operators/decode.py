@@ -85,6 +85,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Arrow function: replace ``content`` by each file's typed packets and verdict."""
     for batch in batches:
         contents = batch.column("content").to_pylist()
+        # Packets of one frame share their time text, so parse each text once.
+        times: dict[str, int | None] = {}
         columns = [[] for _ in _ARROW_PACKET]
         offsets = [0]
         verdicts: list[list] = [[], [], [], []]
@@ -93,7 +95,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             problem = problem_packet = None
             for packet in decoded.packets:
                 text = packet[_TIMESTAMP]
-                ts = iso_to_utc_micros(text) if text is not None else None
+                if text is None:
+                    ts = None
+                elif text in times:
+                    ts = times[text]
+                else:
+                    ts = times[text] = iso_to_utc_micros(text)
                 if problem is None:
                     problem = packet_problem(packet, ts)
                     if problem is not None:

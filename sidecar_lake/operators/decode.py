@@ -4,7 +4,7 @@ Packets of a file must be read in order (each offset depends on the one
 before), so parallelism is across files: ``mapInArrow`` turns each file row
 into one row holding an array of its packets, plus the file's decode error.
 The same pass rounds floats, types each packet (its UTC time and first
-problem) and judges the whole file, since a file is accepted or rejected as a
+problem) and decides on the whole file, since a file is accepted or rejected as a
 unit; narrowing and exploding into rows then run as JVM column expressions. A
 file's packets never leave the task that decoded them, so deciding whether a
 whole clip is accepted needs no shuffle.
@@ -131,7 +131,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Decode and judge each file; one row per file.
+    """Decode each file and decide whether it is accepted; one row per file.
 
     Output: the file's other columns, then ``decode_error`` and
     ``error_packet`` (the first decode error), ``problem`` and
@@ -146,7 +146,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def decode_and_type(files: DataFrame) -> DataFrame:
-    """Decode files (key, tier, content, ...) and judge each one; see ``decode_files``."""
+    """Decode files (key, tier, content, ...) and decide on each one; see ``decode_files``."""
     return decode_files(files)
 
 

@@ -2,7 +2,7 @@
 
 Listing, parsing and cross-checking read keys and metadata only. Jobs that
 need bytes decide first which keys to read, then read just those, decode them
-on the executors and judge each file as a whole.
+on the executors and accept or reject each file as a whole.
 """
 
 from __future__ import annotations

@@ -155,6 +155,7 @@ def test_ledger_lines(spark):
     assert sorted(r["key"] for r in ledger_keys(lines).collect()) == ["raw/a/hits/1.klv", "raw/a/hits/é.klv"]
 
 
+# Made-up malformed ledger lines for the test.
 @pytest.mark.parametrize("bad", ["not json", '["raw/a.klv"]', '{"key": 5}', '{"processed_at": "x"}'])
 def test_malformed_ledger_line_fails_naming_the_object(spark, bad):
     with pytest.raises(PySparkException, match="m1.jsonl"):

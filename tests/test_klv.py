@@ -89,6 +89,7 @@ def test_empty_file_has_no_packets():
     assert out.packets == [] and out.error is None
 
 
+# Made-up broken packets, one per decode error.
 @pytest.mark.parametrize(
     "hexdata, error",
     [

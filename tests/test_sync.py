@@ -139,6 +139,7 @@ def test_custom_prefix(spark, work_dir):
 
 
 def test_corrupt_clip_fails_alone_and_is_not_marked(spark, work_dir):
+    # A made-up corrupt sidecar: one good packet followed by a stray byte.
     raw = basic_area(spark).unionByName(
         raw_area(spark, [obj("raw/s1/hits/bad.klv", clip_bytes("s1", "b", ["2030-03-01T10:00:00Z"]) + b"\x07")])
     )
@@ -204,6 +205,7 @@ def test_backfill_last_key_wins_and_rejects_keep_rows(spark, work_dir):
     )
     sync.run_sync(spark, raw, work_dir)
     assert open_catalog(spark, work_dir).count() == 5
+    # The third sidecar is made up to be corrupt.
     broken = raw_area(
         spark,
         [

@@ -254,10 +254,11 @@ def clip_identity_mismatch(decoded: DataFrame, prefix: str = RAW_PREFIX) -> Data
 
 
 def clip_capture_end(typed: DataFrame) -> DataFrame:
-    """Per accepted file with rows: key and the latest capture time of its packets."""
+    """Per accepted file with rows: the latest capture time of its packets.
+
+    Columns: key, captured_until, and ``modified_at`` when the input has it.
+    """
     accepted = typed.where(F.col("problem").isNull() & (F.size("packets") > 0))
-    return accepted.select(
-        "key", F.array_max(F.transform("packets", lambda p: p["ts_utc"])).alias("captured_until"), *[
-            c for c in accepted.columns if c == "modified_at"
-        ]
-    )
+    extra = ["modified_at"] if "modified_at" in accepted.columns else []
+    latest = F.array_max(F.transform("packets", lambda p: p["ts_utc"]))
+    return accepted.select("key", latest.alias("captured_until"), *extra)

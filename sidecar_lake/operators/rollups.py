@@ -99,6 +99,19 @@ def track_lifetimes(detections: DataFrame) -> DataFrame:
     )
 
 
+def clip_track_counts(detections: DataFrame) -> DataFrame:
+    """Per clip: distinct tracks and the longest track's frame span, to rank busy scenes.
+
+    Rows roll up to tracks first (partial aggregation), then tracks to clips.
+    """
+    tracks = detections.groupBy(*TRACK_COLUMNS).agg(
+        (F.max("frame_id").cast("long") - F.min("frame_id").cast("long") + 1).alias("span")
+    )
+    return tracks.groupBy(*CLIP_ID_COLUMNS).agg(
+        F.count(F.lit(1)).alias("tracks"), F.max("span").alias("longest_track_frames")
+    )
+
+
 def crowded_frames(detections: DataFrame, threshold: int = 5) -> DataFrame:
     """Frames with at least ``threshold`` rows: rows, distinct tracks, classes, time."""
     return (

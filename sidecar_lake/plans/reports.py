@@ -164,6 +164,11 @@ def track_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.track_lifetimes(_detections(spark, tables_dir))
 
 
+def clip_track_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tracks and the longest track's frame span per clip."""
+    return rollups.clip_track_counts(_detections(spark, tables_dir))
+
+
 def crowded_frames(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
     """Frames holding at least ``threshold`` detections."""
     return rollups.crowded_frames(_detections(spark, tables_dir), threshold)

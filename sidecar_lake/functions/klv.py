@@ -89,27 +89,43 @@ class DecodedFile:
         self.error_packet: int | None = None
 
 
+# What each tag byte carries: 0 unknown, 1 unsigned integer, 2 float, 3 text.
+_KIND = [0] * 256
+for _tag in (TAG_FRAME_ID, TAG_TRACK_ID):
+    _KIND[_tag] = 1
+for _tag in (TAG_CONFIDENCE, TAG_X1, TAG_Y1, TAG_X2, TAG_Y2):
+    _KIND[_tag] = 2
+for _tag in (TAG_TIMESTAMP, TAG_CLASS_NAME, TAG_SESSION_ID, TAG_CLIP_ID):
+    _KIND[_tag] = 3
+# Position of each known tag's field in a decoded packet (-1 for unknown tags).
+_SLOT = [-1] * 256
+for _tag, _slot in _TAG_SLOT.items():
+    _SLOT[_tag] = _slot
+
+
 def decode_file(data: bytes) -> DecodedFile:
     """Decode a whole sidecar; an empty file has no packets and no error.
 
     Floats are returned rounded to 4 decimals, ties to even. Unknown tags are
-    skipped and a repeated tag keeps its last value. A
-    truncated header or payload, a numeric value that is not 4 bytes, invalid
-    UTF-8 and a triplet running past its packet's end are errors.
+    skipped and a repeated tag keeps its last value. A truncated header or
+    payload, a numeric value that is not 4 bytes, invalid UTF-8 and a triplet
+    running past its packet's end are errors.
     """
     out = DecodedFile()
     data = bytes(data)
-    view = data
     end_of_file = len(data)
+    kind_of = _KIND
+    slot_of = _SLOT
+    unpack_from = struct.unpack_from
+    packets = out.packets
     pos = 0
     packet_no = 0
     while pos < end_of_file:
         if end_of_file - pos < 2:
             out.error, out.error_packet = TRUNCATED_HEADER, packet_no
             return out
-        (length,) = struct.unpack_from(_U16, view, pos)
+        end = pos + 2 + ((data[pos] << 8) | data[pos + 1])
         pos += 2
-        end = pos + length
         if end > end_of_file:
             out.error, out.error_packet = TRUNCATED_PAYLOAD, packet_no
             return out
@@ -123,36 +139,36 @@ def decode_file(data: bytes) -> DecodedFile:
                 return out
             tag = data[pos]
             size = data[pos + 1]
-            pos += 2
-            if pos + size > end:
+            start = pos + 2
+            pos = start + size
+            if pos > end:
                 out.error, out.error_packet = OVERRUN, packet_no
                 return out
-            slot = _TAG_SLOT.get(tag)
-            if slot is None:
+            kind = kind_of[tag]
+            if kind == 0:
                 unknown = True
+                continue
+            slot = slot_of[tag]
+            bit = 1 << slot
+            if seen & bit:
+                repeated = True
+            seen |= bit
+            if kind == 3:
+                try:
+                    values[slot] = data[start:pos].decode("utf-8")
+                except UnicodeDecodeError:
+                    out.error, out.error_packet = BAD_UTF8, packet_no
+                    return out
+            elif size != 4:
+                out.error, out.error_packet = BAD_WIDTH, packet_no
+                return out
+            elif kind == 1:
+                values[slot] = unpack_from(_U32, data, start)[0]
             else:
-                bit = 1 << slot
-                if seen & bit:
-                    repeated = True
-                seen |= bit
-                if tag in _UINT_TAGS or tag in _FLOAT_TAGS:
-                    if size != 4:
-                        out.error, out.error_packet = BAD_WIDTH, packet_no
-                        return out
-                    if tag in _UINT_TAGS:
-                        values[slot] = struct.unpack_from(_U32, view, pos)[0]
-                    else:
-                        # Widened to a double and rounded to 4 decimals,
-                        # ties to even; NaN, infinities and -0.0 keep their sign.
-                        values[slot] = round(struct.unpack_from(_F32, view, pos)[0], 4)
-                else:
-                    try:
-                        values[slot] = data[pos : pos + size].decode("utf-8")
-                    except UnicodeDecodeError:
-                        out.error, out.error_packet = BAD_UTF8, packet_no
-                        return out
-            pos += size
-        out.packets.append((packet_no, *values, repeated, unknown))
+                # Widened to a double and rounded to 4 decimals, ties to even;
+                # NaN, infinities and -0.0 keep their sign.
+                values[slot] = round(unpack_from(_F32, data, start)[0], 4)
+        packets.append((packet_no, *values, repeated, unknown))
         packet_no += 1
     return out
 

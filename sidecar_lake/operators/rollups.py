@@ -278,3 +278,56 @@ def frame_gap_report(detections: DataFrame) -> DataFrame:
             F.col("last_frame").cast("long") - F.col("first_frame").cast("long") + 1 - F.col("frames_with_detections"),
         )
     )
+
+
+def session_gap_report(detections: DataFrame) -> DataFrame:
+    """Per session: clips and the largest gap between consecutive clips.
+
+    Clips are ordered by start time within their session (ties by end time
+    and clip identity). A gap is a clip's start minus the end of the clip
+    before it, in seconds; ``largest_gap_seconds`` is null for a session with
+    one clip, and ``gap_start`` / ``gap_end`` bound the largest gap.
+
+    The clips are globally range-sorted, so a session holding a large share
+    of all clips spans several tasks. Each task takes the previous clip from
+    within its partition; a partition's first clip takes it from the last clip
+    of the partition before, through a table of one row per partition.
+    """
+    from sidecar_lake.operators.search import checkpoint_sorted
+
+    clips = detections.groupBy(*CLIP_ID_COLUMNS).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at")
+    )
+    order = ["session_id", "started_at", "ended_at", "clip_id", "tier"]
+    ordered = checkpoint_sorted(clips.orderBy(*order))
+    rows = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    within = Window.partitionBy("_part").orderBy("_id")
+    rows = rows.withColumn("_prev_session", F.lag("session_id").over(within)).withColumn(
+        "_prev_end", F.lag("ended_at").over(within)
+    )
+    last = rows.groupBy("_part").agg(
+        F.max_by("session_id", "_id").alias("_edge_session"), F.max_by("ended_at", "_id").alias("_edge_end")
+    )
+    edges = last.select((F.col("_part") + 1).alias("_part"), "_edge_session", "_edge_end")
+    first = rows.join(F.broadcast(edges), "_part", "left")
+    prev_session = F.coalesce("_prev_session", "_edge_session")
+    prev_end = F.when(F.col("_prev_session").isNotNull(), F.col("_prev_end")).otherwise(F.col("_edge_end"))
+    gaps = first.select(
+        "session_id",
+        "started_at",
+        F.when(prev_session == F.col("session_id"), prev_end).alias("prev_end"),
+    ).withColumn(
+        "gap", (F.unix_micros("started_at") - F.unix_micros("prev_end")) / F.lit(1_000_000.0)
+    )
+    return gaps.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("clips"),
+        F.max("gap").alias("largest_gap_seconds"),
+        F.max_by("prev_end", F.struct(F.col("gap"), F.col("started_at"))).alias("gap_start"),
+        F.max_by("started_at", F.struct(F.col("gap"), F.col("started_at"))).alias("gap_end"),
+    ).select(
+        "session_id",
+        "clips",
+        "largest_gap_seconds",
+        F.when(F.col("largest_gap_seconds").isNotNull(), F.col("gap_start")).alias("gap_start"),
+        F.when(F.col("largest_gap_seconds").isNotNull(), F.col("gap_end")).alias("gap_end"),
+    )

@@ -169,6 +169,11 @@ def clip_track_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.clip_track_counts(_detections(spark, tables_dir))
 
 
+def session_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest gap between consecutive clips per session, to find recording outages."""
+    return rollups.session_gap_report(_detections(spark, tables_dir))
+
+
 def crowded_frames(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
     """Frames holding at least ``threshold`` detections."""
     return rollups.crowded_frames(_detections(spark, tables_dir), threshold)

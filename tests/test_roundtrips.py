@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions import klv
-from sidecar_lake.operators import decode
+from sidecar_lake.operators import decode, rollups
 from sidecar_lake.plans import ingest_reports, reports, sync
 from sidecar_lake.schema import DETECTION_COLUMNS, RAW_OBJECTS
 from sidecar_lake.sources import tables
@@ -119,3 +119,41 @@ def test_ledger_compaction_keeps_key_set_and_first_time(spark, work_dir):
 
     after = sorted(r["key"] for r in ledger_keys(sync.ledger_lines(spark, work_dir)).collect())
     assert after == sorted(set(before))
+
+
+def test_session_gaps_across_partitions(spark):
+    """One session spread over many sorted partitions still chains its clips."""
+    from datetime import timedelta
+
+    from sidecar_lake.schema import DETECTIONS
+
+    base = datetime(2030, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(60):
+        session = "hot" if i % 6 else f"s{i}"
+        start = base + timedelta(minutes=7 * i + (i % 5))
+        for k in range(2):
+            ts = start + timedelta(seconds=30 * k)
+            rows.append((session, f"c{i}", "hits", k, ts.replace(tzinfo=None), 1, "car", 0.5, 0.0, 0.0, 1.0, 1.0, ts.date()))
+    det = spark.createDataFrame(rows, DETECTIONS)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["session_id"]: r for r in rollups.session_gap_report(det).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    clips: dict = {}
+    for session, clip, *_rest in rows:
+        ts = _rest[2]
+        lo, hi = clips.get((session, clip), (ts, ts))
+        clips[(session, clip)] = (min(lo, ts), max(hi, ts))
+    by_session: dict = {}
+    for (session, clip), (lo, hi) in sorted(clips.items(), key=lambda kv: (kv[0][0], kv[1][0], kv[1][1], kv[0][1])):
+        by_session.setdefault(session, []).append((lo, hi))
+    for session, spans in by_session.items():
+        gaps = [(spans[i][0] - spans[i - 1][1]).total_seconds() for i in range(1, len(spans))]
+        row = got[session]
+        assert row["clips"] == len(spans)
+        assert row["largest_gap_seconds"] == (max(gaps) if gaps else None)

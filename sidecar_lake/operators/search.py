@@ -184,7 +184,9 @@ def number_in_order(ordered: DataFrame, name: str) -> DataFrame:
     numbered = with_id.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long")
     )
-    return numbered.select(name, *ordered.columns).orderBy(name)
+    # The broadcast join keeps the sorted partitions in place, so ordering
+    # within each partition restores the global order without a shuffle.
+    return numbered.select(name, *ordered.columns).sortWithinPartitions(name)
 
 
 def clip_video_keys(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:

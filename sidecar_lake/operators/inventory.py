@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from sidecar_lake.functions.keys import clip_key_parts, normalize_prefix, object_kind, sidecar_key
 from sidecar_lake.schema import CLIP_ID_COLUMNS, RAW_PREFIX, SIDECAR_SUFFIX, VIDEO_SUFFIX
 from sidecar_lake.sources.ledger import ledger_keys, parse_ledger
-from sidecar_lake.sources.raw_area import list_clips
+from sidecar_lake.sources.raw_area import list_clips, metadata
 
 
-def raw_area_inventory(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Objects, bytes and empty objects per kind of object."""
-    kinds = raw_objects.select(object_kind(F.col("key"), prefix).alias("kind"), "size")
+def raw_area_inventory(raw_objects, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Objects, bytes and empty objects per kind of object (table or file tree)."""
+    kinds = metadata(raw_objects).select(object_kind(F.col("key"), prefix).alias("kind"), "size")
     return kinds.groupBy("kind").agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum("size").cast("long").alias("bytes"),
@@ -25,14 +25,14 @@ def raw_area_inventory(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> Data
     )
 
 
-def unpaired_clip_objects(raw_objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Sidecars without their video and videos without their sidecar.
+def unpaired_clip_objects(raw_objects, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Sidecars without their video and videos without their sidecar (table or file tree).
 
     Both kinds are stacked and grouped on (session, tier, stem): a group with
     one member is unpaired. One shuffle, with no join.
     """
     prefix = normalize_prefix(prefix)
-    objects = raw_objects.select("key").where(F.col("key").startswith(prefix))
+    objects = metadata(raw_objects).select("key").where(F.col("key").startswith(prefix))
     side = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
     video = clip_key_parts(F.col("key"), prefix, VIDEO_SUFFIX)
     stacked = objects.select(

@@ -142,7 +142,7 @@ def catalog_ledger_reconcile(spark: SparkSession, tables_dir: str, prefix: str =
 
 def raw_area_inventory(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
     """Objects and bytes in the raw area by kind."""
-    return inventory.raw_area_inventory(tables.raw_objects(spark, tables_dir).select("key", "size"), prefix)
+    return inventory.raw_area_inventory(tables.raw_objects(spark, tables_dir), prefix)
 
 
 def unpaired_clip_objects(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:

@@ -319,6 +319,10 @@ def test_sync_over_a_file_tree_matches_the_table(spark, work_dir):
     assert statuses(by_tree)["raw/s2/near_misses/empty.klv"] == ("processed", 0)
     assert statuses(by_tree)["raw/s2/near_misses/bad.klv"] == ("failed", 0)
     assert catalog_rows(spark, os.path.join(work_dir, "from-tree")) == catalog_rows(spark, os.path.join(work_dir, "from-table"))
+    from sidecar_lake.operators import inventory
+
+    for job in (inventory.raw_area_inventory, inventory.unpaired_clip_objects):
+        assert sorted(tuple(r) for r in job(area).collect()) == sorted(tuple(r) for r in job(raw_area(spark, objects)).collect())
 
 
 def test_file_tree_stream_matches_the_batch_sync(spark, work_dir):

@@ -383,3 +383,32 @@ def test_sync_refreshes_a_published_table(spark, work_dir):
     assert spark.table(table).count() == 2
     sync.run_sync(spark, raw, work_dir, table=table)
     assert spark.table(table).count() == 3
+
+
+def test_file_tree_listing_over_many_sessions(spark, work_dir):
+    from sidecar_lake.sources.file_tree import FileTree
+
+    tree = os.path.join(work_dir, "many")
+    expected = {}
+    for s in range(40):
+        for name, data in ((f"raw/s{s:02d}/hits/c.klv", b"\x00\x00"), (f"raw/s{s:02d}/hits/c.ts", b""), (f"raw/s{s:02d}/x/y/deep.klv", b"z")):
+            path = os.path.join(tree, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as fh:
+                fh.write(data)
+            expected[name] = len(data)
+    with open(os.path.join(tree, "top.txt"), "wb") as fh:
+        fh.write(b"abc")
+    expected["top.txt"] = 3
+    walked = {
+        os.path.relpath(os.path.join(d, f), tree): os.path.getsize(os.path.join(d, f))
+        for d, _, files in os.walk(tree)
+        for f in files
+    }
+    assert walked == expected
+    listing = FileTree(spark, tree).listing()
+    assert {r["key"]: r["size"] for r in listing.collect()} == expected
+    from sidecar_lake.sources.raw_area import list_clips
+
+    clips = {r["key"] for r in list_clips(FileTree(spark, tree)).collect()}
+    assert clips == {k for k in expected if k.endswith("/hits/c.klv")}

@@ -1,0 +1 @@
+"""DataFrame operators: decoding and encoding sidecars, clip search, roll-ups, audits and cross-checks."""

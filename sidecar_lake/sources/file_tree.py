@@ -11,6 +11,7 @@ any bytes move.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -26,6 +27,9 @@ _LISTING = T.StructType(
         T.StructField("modified_at", T.TimestampType()),
     ]
 )
+# Storage calls a task keeps in flight when listing folders or reading files.
+_IO_THREADS = 16
+
 _CONTENT = T.StructType([T.StructField("key", T.StringType()), T.StructField("content", T.BinaryType())])
 
 
@@ -83,10 +87,17 @@ class FileTree:
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fs_, base_ = pafs.FileSystem.from_uri(root)
             base_ = base_.rstrip("/")
+
+            def list_one(folder: str) -> list:
+                return fs_.get_file_info(pafs.FileSelector(folder, recursive=True))
+
             for batch in batches:
                 keys, sizes, times = [], [], []
-                for folder in batch.column("folder").to_pylist():
-                    for info in fs_.get_file_info(pafs.FileSelector(folder, recursive=True)):
+                # Listing calls wait on storage, so a task overlaps several.
+                with ThreadPoolExecutor(_IO_THREADS) as pool:
+                    listings = list(pool.map(list_one, batch.column("folder").to_pylist()))
+                for infos in listings:
+                    for info in infos:
                         if info.type == pafs.FileType.File:
                             keys.append(_relative(info.path, base_))
                             sizes.append(info.size)
@@ -105,15 +116,19 @@ class FileTree:
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fs_, base_ = pafs.FileSystem.from_uri(root)
             base_ = base_.rstrip("/")
+
+            def read_one(key: str) -> bytes:
+                try:
+                    with fs_.open_input_file(f"{base_}/{key}") as fh:
+                        return fh.read()
+                except FileNotFoundError:
+                    return b""
+
             for batch in batches:
                 names = batch.column("key").to_pylist()
-                blobs = []
-                for key in names:
-                    try:
-                        with fs_.open_input_file(f"{base_}/{key}") as fh:
-                            blobs.append(fh.read())
-                    except FileNotFoundError:
-                        blobs.append(b"")
+                # Reads wait on storage, so a task overlaps several.
+                with ThreadPoolExecutor(_IO_THREADS) as pool:
+                    blobs = list(pool.map(read_one, names))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.string()), pa.array(blobs, pa.binary())], names=["key", "content"]
                 )

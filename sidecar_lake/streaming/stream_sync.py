@@ -44,15 +44,20 @@ def start_sync_stream(
     prefix: str = RAW_PREFIX,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming sync; each micro-batch is one batch sync run."""
+    """Start the streaming sync; each micro-batch is one batch sync run.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so a large backlog is
+    worked off in several commits instead of one very large one.
+    """
     configure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         run_sync(batch.sparkSession, batch, catalog_root, prefix)
 
     writer = (
-        arriving_objects(spark, landing_dir)
+        arriving_objects(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_dir)
     )

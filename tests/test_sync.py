@@ -287,6 +287,14 @@ def test_stream_restarts_match_the_batch_sync(spark, work_dir):
         raw.where(F.col("key").isin([o[0] for o in objects[i : i + 3]])).write.mode("append").parquet(landing)
         run_stream_until_idle(spark, landing, stream_root, checkpoint)
     run_stream_until_idle(spark, landing, stream_root, checkpoint)
+    # A capped trigger size works off a backlog in several batches with the same result.
+    from sidecar_lake.streaming.stream_sync import start_sync_stream
+
+    capped_root = os.path.join(work_dir, "capped")
+    query = start_sync_stream(spark, landing, capped_root, os.path.join(work_dir, "cp2"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert catalog_rows(spark, capped_root) == catalog_rows(spark, batch_root)
     assert catalog_rows(spark, stream_root) == catalog_rows(spark, batch_root)
     assert sorted(r["key"] for r in sync.ledger_lines(spark, stream_root).select(F.get_json_object("line", "$.key").alias("key")).collect()) == sorted(o[0] for o in objects)
 

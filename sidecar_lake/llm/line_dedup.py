@@ -1,0 +1,93 @@
+"""Removing lines that other documents, or earlier lines, already contain."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sidecar_lake.llm.frames import schema_with, whole_row, with_outputs
+from sidecar_lake.session import stage
+
+SPAN = "struct<start:int,end:int>"
+
+
+def line_digest(line: str) -> bytes:
+    """Digest of a line without regard to case and the width of white space."""
+    return blake2b(" ".join(line.lower().split()).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _line_task(min_words: int):
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, digests, starts, ends = [], [], [], []
+            for row, text in zip(batch.column("_at").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                start = 0
+                for line in (text or "").split("\n"):
+                    end = start + len(line)
+                    if len(line) >= 2 * min_words - 1 and len(line.split()) >= min_words:
+                        rows.append(row)
+                        digests.append(line_digest(line))
+                        starts.append(start)
+                        ends.append(end)
+                    start = end + 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.int64()), pa.array(digests, pa.binary()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                names=["at", "digest", "start", "end"],
+            )
+
+    return lines
+
+
+def _cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without its removed lines and the line breaks that ended them."""
+    for batch in batches:
+        texts = []
+        for text, spans in zip(batch.column("_text").to_pylist(), batch.column("removed").to_pylist(), strict=True):
+            if spans:
+                parts, at = [], 0
+                for span in spans:
+                    parts.append(text[at : span["start"]])
+                    at = span["end"] + 1
+                text = "".join([*parts, text[at:]])
+            texts.append(text)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), pa.array(texts, pa.string()), batch.column("removed")], names=["row", "text", "removed"]
+        )
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+    """Keep each line of ``min_words`` or more words only where it first occurs.
+
+    Replaces ``text`` by what is left and adds ``removed``, the spans taken out
+    as code-point offsets in the original text (end exclusive, without the line
+    break). Lines rank by document id (nulls last), then place in the text;
+    equal means the same words, whatever their case and spacing.
+
+    The rows are stored once with a row number, so repeated rows and ids are
+    told apart. Lines are grouped by digest with a running minimum in every
+    task, so a line that most documents share costs one row per task. A null
+    text stays null; texts without repeated lines stay as they are. An empty
+    table gives an empty result.
+    """
+    numbered = docs.select(whole_row(docs).alias("row"), F.monotonically_increasing_id().alias("_at"))
+    stored = stage(numbered, "line-rows")
+    lines = stage(
+        stored.select("_at", F.col("row.text").alias("text")).mapInArrow(_line_task(min_words), "at long, digest binary, start int, end int"),
+        "line-digests",
+    )
+    ids = stored.select(F.col("_at").alias("at"), F.col("row.doc_id").alias("doc_id"))
+    ranked = lines.join(ids, "at").select(
+        "digest", "start", "end", "at", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", "start").alias("rank")
+    )
+    firsts = ranked.groupBy("digest").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeats = ranked.join(firsts.select("digest", "first"), "digest").where(F.col("rank") != F.col("first"))
+    spans = repeats.groupBy(F.col("at").alias("_row")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    cut = stored.join(spans, F.col("_at") == F.col("_row"), "left").select(
+        "row", F.col("row.text").alias("_text"), F.coalesce("removed", F.array().cast(f"array<{SPAN}>")).alias("removed")
+    )
+    schema = schema_with(cut, "row", f"text string, removed array<{SPAN}>")
+    return with_outputs(cut.mapInArrow(_cut_task, schema), "row", docs.columns, ["text", "removed"])

@@ -23,9 +23,9 @@ SYMBOLS = CHUNKS * CHUNK
 # differs with a chance of 0.2, and more than 23 of 60 do in 2 of 10,000 pairs.
 MAX_DISTANCE = 2 * CHUNKS - 1
 _SHINGLE_BITS = 48
-# Groups of many similar texts are told apart by longer profiles of one byte per
-# hash function. At a similarity of 0.8, more than 77 of 256 bytes differ in 1 of 30,000 pairs.
-PROFILE, MAX_PROFILE_DISTANCE = 256, 77
+# Groups of many similar texts are told apart by bitmaps: each bit is the parity of
+# the shingles hashed to it, so bitmaps differ in no more bits than sets in shingles.
+_MAP_BITS = 4096
 # Classes under one key are compared in blocks of this many.
 _BLOCK = 1000
 
@@ -59,12 +59,12 @@ def set_ids(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mix(sums[ends[1:]] - sums[ends[:-1]] + np.diff(ends).astype(np.uint64)).view(np.int64)
 
 
-def signatures(ends: np.ndarray, shingles: np.ndarray, length: int) -> np.ndarray:
-    """MinHash signatures, one row of ``length`` 16-bit symbols per non-empty set."""
+def signatures(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """MinHash signatures, one row of 16-bit symbols per non-empty set."""
     starts = ends[:-1][np.diff(ends) > 0]
-    factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
     spread = mix(shingles + np.uint64(0x5851F42D4C957F2D))
-    lowest = np.empty((len(starts), length), dtype=np.uint64)
+    lowest = np.empty((len(starts), SYMBOLS), dtype=np.uint64)
     for k, factor in enumerate(factors):
         hashed = spread * factor
         hashed ^= hashed >> np.uint64(32)
@@ -72,12 +72,33 @@ def signatures(ends: np.ndarray, shingles: np.ndarray, length: int) -> np.ndarra
     return (mix(lowest) >> np.uint64(48)).astype(np.uint16)
 
 
+def parity_maps(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Per set a bitmap whose bits tell whether an odd number of shingles hash to them."""
+    text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    places, counts = np.unique(text * _MAP_BITS + (mix(shingles) % np.uint64(_MAP_BITS)).astype(np.int64), return_counts=True)
+    odd = places[counts % 2 == 1]
+    maps = np.zeros((len(ends) - 1) * _MAP_BITS // 8, dtype=np.uint8)
+    np.add.at(maps, odd >> 3, (1 << (odd & 7)).astype(np.uint8))
+    return maps.reshape(-1, _MAP_BITS // 8)
+
+
+def largest_map_distance(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Most bits in which the maps of two similar sets with ``sizes`` shingles together differ.
+
+    Similar sets differ in a bounded number of shingles. In large sets several
+    of these fall on one bit; five standard deviations are then allowed for.
+    """
+    shingles = sizes * (100 - percent) / (100 + percent)
+    expected = _MAP_BITS / 2 * (1 - np.exp(-2 * shingles / _MAP_BITS))
+    return np.minimum(shingles, expected + 5 * np.sqrt(_MAP_BITS) / 2)
+
+
 def _sketch_task(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ends, shingles in shingle_sets(batch.column("text"), size):
                 counts = np.diff(ends)
-                rows = iter(signatures(ends, shingles, SYMBOLS))
+                rows = iter(signatures(ends, shingles))
                 signed = [next(rows).tobytes() if n else None for n in counts]
                 own = batch.slice(first, len(counts))
                 yield pa.RecordBatch.from_arrays(
@@ -93,10 +114,10 @@ def _set_task(size: int):
         for batch in batches:
             for _, ends, shingles in shingle_sets(batch.column("text"), size):
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(shingles.view(np.int64)))
-                profiles = [row.tobytes() for row in signatures(ends, shingles, PROFILE).astype(np.uint8)]
+                maps = [row.tobytes() for row in parity_maps(ends, shingles)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(ends, shingles)), lists, pa.array(profiles, type=pa.binary())],
-                    names=["set_id", "shingles", "profile"],
+                    [pa.array(set_ids(ends, shingles)), lists, pa.array(maps, type=pa.binary())],
+                    names=["set_id", "shingles", "map"],
                 )
 
     return sets
@@ -134,13 +155,13 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(classes: DataFrame, asked: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """Shingle sets and profiles of the asked classes, read from one text of each."""
+    """Shingle sets and bitmaps of the asked classes, read from one text of each."""
     wanted = stage(classes.join(asked.distinct(), "set_id").select(F.col("text_key").alias("wanted")), "wanted-texts")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(
         small(wanted, 16 * wanted.count()), F.col("text_key") == F.col("wanted"), "left_semi"
     )
-    sets = texts.select("text").mapInArrow(_set_task(size), "set_id long, shingles array<long>, profile binary")
-    return stage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("profile").alias("profile")), "shingle-sets")
+    sets = texts.select("text").mapInArrow(_set_task(size), "set_id long, shingles array<long>, map binary")
+    return stage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("map").alias("map")), "shingle-sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,10 +191,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     group) and ``kept`` (is that id its own), one row per document.
 
     Documents with equal sets are one class from the start. Classes that share
-    a chunk key are compared in two steps: first each with the smallest class
+    a chunk key are compared in three steps: first each with the smallest class
     of the key, which joins large groups with one comparison per member, then
-    only across groups that still share a key. Each candidate pair is tested on
-    signature distance and confirmed on the full sets.
+    each with its nearest outside its group, at last all across groups that
+    still share a key. Each candidate pair is tested on signature distance and
+    confirmed on the full sets.
 
     A null or empty text has no shingles, links with nothing and is kept. Rows
     with a null id can be linked but give no group its id. Repeated rows get
@@ -224,7 +246,9 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     members = stage(keys.join(shared, "key").select("key", "part", "center", "set_id"), "chunk-members")
 
     links = _star_links(members, classes, docs, shingle_words, percent)
-    links = links.union(_cross_links(members, connected_components(links), classes, docs, shingle_words, percent))
+    for nearest_only in (True, False):
+        roots = connected_components(links)
+        links = links.union(_cross_links(members, roots, classes, docs, shingle_words, percent, nearest_only))
     roots = connected_components(links)
 
     return stage(
@@ -235,7 +259,9 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
 
 
-def _cross_links(members: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _cross_links(
+    members: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int, nearest_only: bool
+) -> DataFrame:
     """Links between classes that share a key but lie in different groups so far.
 
     Comparisons with a key's center are done already. The rest under a key is
@@ -250,43 +276,55 @@ def _cross_links(members: DataFrame, roots: DataFrame, classes: DataFrame, docs:
     mixed = mixed.where("low < high").select("key", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
     rows = stage(grouped.join(mixed, "key"), "mixed-members")
     sets = _full_sets(classes, rows.select("set_id"), docs, size)
-    known = classes.select("set_id", "signature").join(sets.select("set_id", "profile"), "set_id")
+    known = classes.select("set_id", "signature").join(sets.select("set_id", "map", F.size("shingles").alias("n")), "set_id")
     tasks = max(1, rows.count() // 10_000)
     cells = (
         rows.join(known, "set_id")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("cell", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")))
-        .select("cell", "part", "set_id", "root", "signature", "profile", (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"))
+        .select("cell", "part", "set_id", "root", "signature", "map", "n", (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"))
     )
-    pairs = cells.groupBy(F.pmod("cell", F.lit(tasks))).applyInArrow(_compare_cells, "a long, b long")
+    pairs = cells.groupBy(F.pmod("cell", F.lit(tasks))).applyInArrow(_compare_cells(percent, nearest_only), "a long, b long")
     return _similar(pairs.distinct(), sets, percent)
 
 
-def _compare_cells(table: pa.Table) -> pa.Table:
-    """Close pairs of different groups in each cell, each pair only under the first key that it shares."""
-    table = table.combine_chunks().sort_by("cell")
-    column = {name: table.column(name).to_numpy() for name in ("cell", "part", "set_id", "root", "left", "right")}
-    signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, CHUNKS, CHUNK)
-    profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, PROFILE)
-    edges = np.flatnonzero(np.diff(column["cell"], prepend=column["cell"][:1] - 1, append=column["cell"][-1:] + 1))
-    found: list[np.ndarray] = []
-    for start, end in zip(edges[:-1], edges[1:], strict=True):
-        right = start + np.flatnonzero(column["right"][start:end])
-        chunk, out = divmod(int(column["part"][start]), CHUNK)
-        for row in start + np.flatnonzero(column["left"][start:end]):
-            # Within one block both sides hold all rows, so each pair is taken once.
-            others = right[(column["root"][right] != column["root"][row]) & ((right > row) | ~column["left"][right] | ~column["right"][row])]
-            if not len(others):
-                continue
-            others = others[(profile[others] != profile[row]).sum(axis=1) <= MAX_PROFILE_DISTANCE]
-            differs = signature[others] != signature[row]
-            errors = differs.sum(axis=2)
-            first = (errors <= 1).argmax(axis=1) == chunk
-            # With no error in the chunk all its keys are shared; the first stands for them.
-            place = np.where(errors[:, chunk] == 0, 0, differs[:, chunk].argmax(axis=1)) == out
-            others = others[first & place]
-            if len(others):
-                found.append(np.stack([np.full(len(others), column["set_id"][row]), column["set_id"][others]]))
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-    return pa.table({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
+def _compare_cells(percent: int, nearest_only: bool):
+    """Close pairs of different groups in each cell, each pair only under the first key that it shares.
+
+    With ``nearest_only`` each class gives at most its closest pair in the cell.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("cell")
+        column = {name: table.column(name).to_numpy() for name in ("cell", "part", "set_id", "root", "left", "right", "n")}
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, CHUNKS, CHUNK)
+        maps = np.frombuffer(b"".join(table.column("map").to_pylist()), dtype=np.uint64).reshape(-1, _MAP_BITS // 64)
+        edges = np.flatnonzero(np.diff(column["cell"], prepend=column["cell"][:1] - 1, append=column["cell"][-1:] + 1))
+        found: list[np.ndarray] = []
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            right = start + np.flatnonzero(column["right"][start:end])
+            chunk, out = divmod(int(column["part"][start]), CHUNK)
+            for row in start + np.flatnonzero(column["left"][start:end]):
+                # Within one block both sides hold all rows, so each pair is taken once.
+                others = right[(column["root"][right] != column["root"][row]) & ((right > row) | ~column["left"][right] | ~column["right"][row])]
+                if not len(others):
+                    continue
+                sizes = column["n"][others] + column["n"][row]
+                distance = np.bitwise_count(maps[others] ^ maps[row]).sum(axis=1)
+                close = distance <= largest_map_distance(sizes, percent)
+                others, distance = others[close], (distance / sizes)[close]
+                differs = signature[others] != signature[row]
+                errors = differs.sum(axis=2)
+                first = (errors <= 1).argmax(axis=1) == chunk
+                # With no error in the chunk all its keys are shared; the first stands for them.
+                place = np.where(errors[:, chunk] == 0, 0, differs[:, chunk].argmax(axis=1)) == out
+                others, distance = others[first & place], distance[first & place]
+                if nearest_only and len(others):
+                    others = others[[distance.argmin()]]
+                if len(others):
+                    found.append(np.stack([np.full(len(others), column["set_id"][row]), column["set_id"][others]]))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+        return pa.table({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
+
+    return compare

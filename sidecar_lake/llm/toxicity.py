@@ -92,7 +92,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, max_doc
     drawn = one_each.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The sample is bounded, so it goes to every task that scans documents.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
-    model = sample.coalesce(1).mapInArrow(_train_task, "bias double, places array<int>, weights array<float>").first()
+    model = sample.repartition(1).mapInArrow(_train_task, "bias double, places array<int>, weights array<float>").first()
     return model["bias"], np.array(model["places"], dtype=np.int64), np.array(model["weights"], dtype=np.float32)
 
 

@@ -55,6 +55,7 @@ _UINT_TAGS = frozenset({TAG_FRAME_ID, TAG_TRACK_ID})
 _FLOAT_TAGS = frozenset({TAG_CONFIDENCE, TAG_X1, TAG_Y1, TAG_X2, TAG_Y2})
 
 # Decode error reasons, in the words the quarantine table uses.
+UNREADABLE = "unreadable"
 TRUNCATED_HEADER = "truncated_header"
 TRUNCATED_PAYLOAD = "truncated_payload"
 BAD_WIDTH = "bad_width"
@@ -83,9 +84,9 @@ class DecodedFile:
 
     __slots__ = ("packets", "error", "error_packet")
 
-    def __init__(self) -> None:
+    def __init__(self, error: str | None = None) -> None:
         self.packets: list[tuple] = []
-        self.error: str | None = None
+        self.error = error
         self.error_packet: int | None = None
 
 
@@ -147,6 +148,9 @@ def decode_file(data: bytes) -> DecodedFile:
             kind = kind_of[tag]
             if kind == 0:
                 unknown = True
+                # Bits above those of the known fields tell unknown tags apart.
+                repeated |= bool(seen >> 16 + tag & 1)
+                seen |= 1 << 16 + tag
                 continue
             slot = slot_of[tag]
             bit = 1 << slot

@@ -133,14 +133,24 @@ def _staged_columns(text_col: str):
     return _STAGED[key]
 
 
+def _whole_units(ts: Column, micros: int) -> Column:
+    """Full units since the epoch, rounded down.
+
+    The remainder goes before the division, so the quotient is exact although
+    Spark divides in floating point.
+    """
+    total = F.unix_micros(ts)
+    return ((total - F.pmod(total, F.lit(micros))) / F.lit(micros)).cast("long")
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).try_cast("int"))
+    return F.date_from_unix_date(_whole_units(ts, _MICROS_PER_DAY).try_cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The UTC hour of day (0..23) of an instant."""
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).try_cast("int")
+    return F.pmod(_whole_units(ts, _MICROS_PER_HOUR), F.lit(24)).try_cast("int")
 
 
 def week_start(day: Column) -> Column:

@@ -91,7 +91,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         offsets = [0]
         verdicts: list[list] = [[], [], [], []]
         for data in contents:
-            decoded = klv.decode_file(data or b"")
+            decoded = klv.DecodedFile(error=klv.UNREADABLE) if data is None else klv.decode_file(data)
             problem = problem_packet = None
             for packet in decoded.packets:
                 text = packet[_TIMESTAMP]
@@ -139,7 +139,8 @@ def decode_files(files: DataFrame) -> DataFrame:
     decode error comes before its typing problems; null when the file is
     accepted) and ``packets``, every packet read before the first decode
     error with absent fields null and ``ts_utc``, the UTC instant of its
-    timestamp. An empty file has no packets and is accepted.
+    timestamp. An empty file has no packets and is accepted; null content was
+    not read, which is a decode error without a packet.
     """
     out = T.StructType([f for f in files.schema.fields if f.name != "content"] + _DECODE_FIELDS)
     return files.mapInArrow(_decode_batches, out)

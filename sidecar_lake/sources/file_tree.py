@@ -110,19 +110,19 @@ class FileTree:
         return files.unionByName(dirs.mapInArrow(list_folders, _LISTING))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """key and content of the given keys only; a missing file reads as empty."""
+        """key and content of the given keys only; a missing file has null content."""
         root = self.root
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fs_, base_ = pafs.FileSystem.from_uri(root)
             base_ = base_.rstrip("/")
 
-            def read_one(key: str) -> bytes:
+            def read_one(key: str) -> bytes | None:
                 try:
                     with fs_.open_input_file(f"{base_}/{key}") as fh:
                         return fh.read()
                 except FileNotFoundError:
-                    return b""
+                    return None
 
             for batch in batches:
                 names = batch.column("key").to_pylist()

@@ -9,7 +9,7 @@ decode have their bytes read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions.keys import clip_key_parts, normalize_prefix
@@ -71,11 +71,16 @@ def spread(files: DataFrame, source: DataFrame) -> DataFrame:
     return files.repartition(cores * 2, "key")
 
 
+def stored_bytes() -> Column:
+    """An object's content; no content is empty for a zero-byte object and unread (null) for any other."""
+    return F.coalesce("content", F.when(F.col("size") == 0, F.lit(b"")))
+
+
 def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """The bytes of the chosen clip keys only: key, tier, content.
 
     ``keys`` has a ``key`` column decided beforehand (for instance the pending
-    clips). A missing object's content is empty, never null.
+    clips). Content is null if the object is missing or could not be read.
     """
     from sidecar_lake.sources.file_tree import FileTree
 
@@ -83,14 +88,12 @@ def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX) -> D
     if isinstance(raw_objects, FileTree):
         parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
         spread_keys = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism * 2, "key")
-        return raw_objects.read(spread_keys).select(
-            "key", parts.tier.alias("tier"), F.coalesce("content", F.lit(b"")).alias("content")
-        )
-    blobs = raw_objects.where(F.col("key").startswith(normalize_prefix(prefix))).select("key", "content")
+        return raw_objects.read(spread_keys).select("key", parts.tier.alias("tier"), "content")
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
-    chosen_blobs = blobs.join(chosen, "key", "left_semi").select(
-        "key", parts.tier.alias("tier"), F.coalesce("content", F.lit(b"")).alias("content")
-    )
+    # Only sidecars reach the join: the content of videos and other objects is dropped at the scan.
+    in_area = F.col("key").startswith(normalize_prefix(prefix)) & F.col("key").endswith(SIDECAR_SUFFIX)
+    blobs = raw_objects.where(in_area & parts.ok).select("key", stored_bytes().alias("content"))
+    chosen_blobs = blobs.join(chosen, "key", "left_semi").select("key", parts.tier.alias("tier"), "content")
     return spread(chosen_blobs, blobs)
 
 
@@ -108,6 +111,6 @@ def all_clip_bytes(raw_objects, prefix: str = RAW_PREFIX) -> DataFrame:
         "key",
         parts.tier.alias("tier"),
         "modified_at",
-        F.coalesce("content", F.lit(b"")).alias("content"),
+        stored_bytes().alias("content"),
     )
     return spread(clips, scan)

@@ -14,11 +14,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-
-def data_dir(scale: str) -> str:
-    """The folder of one scale of the test tables, under TEST_DATA_DIR."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,7 @@ from sidecar_lake.sources import tables
 from sidecar_lake.sources.ledger import ledger_keys, parse_ledger
 from sidecar_lake.sources.raw_area import all_clip_bytes, parse_clip_keys
 
-from conftest import data_dir
+from table_folders import data_dir
 
 KEYS = {
     "raw/gate/hits/c7.klv": ("gate", "hits", "c7"),
@@ -160,3 +160,11 @@ def test_ledger_lines(spark):
 def test_malformed_ledger_line_fails_naming_the_object(spark, bad):
     with pytest.raises(PySparkException, match="m1.jsonl"):
         parse_ledger(_lines(spark, ['{"key": "raw/a/hits/1.klv"}', bad])).collect()
+
+
+def test_last_microsecond_belongs_to_its_day(spark):
+    days = ["1969-12-31", "1970-01-01", "2026-12-30", "2400-05-05", "9999-12-31"]
+    times = spark.createDataFrame([(d,) for d in days], "day string").select(
+        "day", F.expr("cast(concat(day, 'T23:59:59.999999Z') as timestamp)").alias("ts")
+    )
+    assert [(r["day"], r["d"]) for r in times.select("day", utc_date(F.col("ts")).cast("string").alias("d")).collect()] == [(d, d) for d in days]

@@ -197,3 +197,8 @@ def test_packets_table_function_in_sql(spark):
         ("raw/s/t/a.klv", 1, 3, 0.25, None),
         ("raw/s/t/c.klv", 1, None, None, "truncated_header"),
     ]
+
+
+def test_repeated_unknown_tag_counts_as_repeated():
+    packet = klv.decode_file(bytes.fromhex("0006600101600102")).packets[0]
+    assert packet[-1] is True and packet[-2] is True

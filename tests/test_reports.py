@@ -7,7 +7,7 @@ import pytest
 from sidecar_lake.plans import ingest_reports, reference_sql, reports
 
 from compare import assert_same_rows, duck
-from conftest import data_dir
+from table_folders import data_dir
 
 SCALES = ["sf0.001", "sf0.01"]
 

@@ -14,7 +14,7 @@ from sidecar_lake.plans import ingest_reports, reports, sync
 from sidecar_lake.schema import DETECTION_COLUMNS, RAW_OBJECTS
 from sidecar_lake.sources import tables
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def _multiset(rows):

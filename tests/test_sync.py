@@ -420,3 +420,25 @@ def test_file_tree_listing_over_many_sessions(spark, work_dir):
 
     clips = {r["key"] for r in list_clips(FileTree(spark, tree)).collect()}
     assert clips == {k for k in expected if k.endswith("/hits/c.klv")}
+
+
+def test_unread_clip_fails_unmarked_until_it_can_be_read(spark, work_dir):
+    root = f"{work_dir}/catalog"
+    key, data = "raw/s1/hits/c1.klv", clip_bytes("s1", "c1", ["2030-03-01T10:00:00Z"])
+    unread = spark.createDataFrame([(key, len(data), UPLOAD, None)], RAW_OBJECTS)
+    for _ in range(2):
+        result = sync.run_sync(spark, unread, root)
+        assert statuses(result) == {key: ("failed", 0)}
+        assert [tuple(r) for r in result.rejected.collect()] == [(key, "unreadable", None)]
+    assert statuses(sync.run_sync(spark, raw_area(spark, [obj(key, data)]), root)) == {key: ("processed", 1)}
+
+
+def test_missing_file_has_no_content(spark, work_dir):
+    from sidecar_lake.sources.file_tree import FileTree
+
+    os.makedirs(f"{work_dir}/raw/s1/hits")
+    with open(f"{work_dir}/raw/s1/hits/empty.klv", "wb"):
+        pass
+    keys = spark.createDataFrame([("raw/s1/hits/empty.klv",), ("raw/s1/hits/gone.klv",)], "key string")
+    read = {r["key"]: r["content"] for r in FileTree(spark, f"file://{work_dir}").read(keys).collect()}
+    assert read == {"raw/s1/hits/empty.klv": b"", "raw/s1/hits/gone.klv": None}

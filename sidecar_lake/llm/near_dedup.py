@@ -42,7 +42,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         for step in range(1, size):
             # A word's shingle takes in the words after it while they belong to the same text.
             within = np.zeros(len(words), dtype=bool)
-            within[: len(words) - step] = text[step:] == text[: len(text) - step]
+            followed = max(0, len(words) - step)
+            within[:followed] = text[step:] == text[:followed]
             following = np.roll(words, -step)
             shingles = np.where(within, mix(shingles * np.uint64(3) + following), shingles)
         place = np.arange(len(words)) - bounds[:-1][text]

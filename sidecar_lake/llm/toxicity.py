@@ -83,8 +83,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, max_doc
 
     About ``max_documents`` labelled documents, chosen by the hash of their id,
     are the training sample; one task passes over it. Conflicting labels count
-    as toxic, null labels are ignored. Without labelled documents the model is
-    the bias alone.
+    as toxic, null labels are ignored. Without labelled documents every
+    score is one half.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & train_on)
     one_each = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -93,6 +93,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, max_doc
     # The sample is bounded, so it goes to every task that scans documents.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
     model = sample.repartition(1).mapInArrow(_train_task, "bias double, places array<int>, weights array<float>").first()
+    if model is None:
+        return 0.0, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
     return model["bias"], np.array(model["places"], dtype=np.int64), np.array(model["weights"], dtype=np.float32)
 
 

@@ -33,9 +33,9 @@ def _clip_starts(detections: DataFrame) -> DataFrame:
 def session_summary(detections: DataFrame) -> DataFrame:
     """Per session: clips, near-miss clips, rows, time span and classes seen.
 
-    Rows roll up to clips first; the class set of a session is gathered from
-    the per-clip class sets, so each set stays bounded by the class vocabulary
-    even for a session holding a large share of all clips.
+    Rows roll up to clips first. Each clip then gives one row per class, the
+    first of which carries the clip's counts, so one grouping gathers both and
+    a session's class set stays bounded by the class vocabulary.
     """
     per_clip = detections.groupBy(*CLIP_ID_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -43,20 +43,15 @@ def session_summary(detections: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
         F.collect_set("class_name").alias("classes"),
     )
-    counts = per_clip.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("clips"),
-        F.count_if(_is_near_miss()).alias("near_miss_clips"),
-        F.sum("rows").cast("long").alias("detections"),
+    per_class = per_clip.select("*", F.posexplode_outer("classes").alias("pos", "class_name"))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    return per_class.groupBy("session_id").agg(
+        F.count_if(first).alias("clips"),
+        F.count_if(first & _is_near_miss()).alias("near_miss_clips"),
+        F.sum(F.when(first, F.col("rows")).otherwise(0)).cast("long").alias("detections"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-    )
-    classes = (
-        per_clip.select("session_id", F.explode("classes").alias("class_name"))
-        .groupBy("session_id")
-        .agg(F.sort_array(F.collect_set("class_name")).alias("classes"))
-    )
-    return counts.join(classes, "session_id").select(
-        "session_id", "clips", "near_miss_clips", "detections", "first_seen", "last_seen", "classes"
+        F.sort_array(F.collect_set("class_name")).alias("classes"),
     )
 
 
@@ -99,6 +94,53 @@ def track_lifetimes(detections: DataFrame) -> DataFrame:
     )
 
 
+def closest_track_approaches(detections: DataFrame) -> DataFrame:
+    """Per clip and pair of tracks seen in one frame: their smallest distance and its frame.
+
+    Distances lie between box centres, in pixels. Rows with a box value that
+    is NaN or infinite have no centre and are left out. Tracks are paired
+    within frames only, and each frame's pairs reduce to one row per pair.
+    """
+    corners = [F.col(c).cast("double") for c in ("x1", "y1", "x2", "y2")]
+    finite = F.lit(True)
+    for corner in corners:
+        finite = finite & (F.abs(corner) < F.lit(float("inf")))
+    x1, y1, x2, y2 = corners
+    centres = (
+        detections.where(finite)
+        .select(*FRAME_COLUMNS, "track_id", ((x1 + x2) / 2).alias("x"), ((y1 + y2) / 2).alias("y"))
+        .distinct()
+    )
+    a = centres.select(*FRAME_COLUMNS, F.col("track_id").alias("track_a"), F.col("x").alias("xa"), F.col("y").alias("ya"))
+    b = centres.select(*FRAME_COLUMNS, F.col("track_id").alias("track_b"), F.col("x").alias("xb"), F.col("y").alias("yb"))
+    distance = F.hypot(F.col("xa") - F.col("xb"), F.col("ya") - F.col("yb"))
+    meetings = (
+        a.join(b, FRAME_COLUMNS)
+        .where("track_a < track_b")
+        .groupBy(*FRAME_COLUMNS, "track_a", "track_b")
+        .agg(F.min(distance).alias("distance"))
+    )
+    pairs = meetings.groupBy(*CLIP_ID_COLUMNS, "track_a", "track_b").agg(
+        F.count(F.lit(1)).alias("shared_frames"), F.min(F.struct("distance", "frame_id")).alias("closest")
+    )
+    main = detections.groupBy(*TRACK_COLUMNS).agg(F.mode("class_name", deterministic=True).alias("main_class"))
+    for side in ("a", "b"):
+        named = main.select(
+            *CLIP_ID_COLUMNS, F.col("track_id").alias(f"track_{side}"), F.col("main_class").alias(f"class_{side}")
+        )
+        pairs = pairs.join(named, [*CLIP_ID_COLUMNS, f"track_{side}"])
+    return pairs.select(
+        *CLIP_ID_COLUMNS,
+        "track_a",
+        "track_b",
+        "class_a",
+        "class_b",
+        "shared_frames",
+        F.col("closest.distance").alias("min_distance"),
+        F.col("closest.frame_id").alias("closest_frame"),
+    )
+
+
 def clip_track_counts(detections: DataFrame) -> DataFrame:
     """Per clip: distinct tracks and the longest track's frame span, to rank busy scenes.
 

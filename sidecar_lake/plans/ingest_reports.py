@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sidecar_lake.functions.keys import normalize_prefix
 from sidecar_lake.functions.timestamps import utc_date, with_iso_utc
-from sidecar_lake.operators import decode, encode, inventory
+from sidecar_lake.operators import content_audit, decode, encode, inventory, run_history
 from sidecar_lake.schema import RAW_PREFIX
+from sidecar_lake.session import stage
 from sidecar_lake.sources import tables
 from sidecar_lake.sources.ledger import ledger_keys, parse_ledger
 from sidecar_lake.sources.raw_area import all_clip_bytes, list_clips, parse_clip_keys, read_clip_bytes
@@ -177,3 +178,49 @@ def catalog_to_klv(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFI
     """Catalog clips exported back to sidecar blobs; clips that cannot be are left out."""
     encoded = encode.encode_catalog_clips(tables.detections(spark, tables_dir), prefix)
     return encode.accepted_blobs(encoded)
+
+
+def catalog_export_refusals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog clips that ``catalog_to_klv`` leaves out, with the reasons."""
+    return encode.catalog_export_refusals(tables.detections(spark, tables_dir))
+
+
+def _marked_clips_typed(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
+    marked = ledger_keys(tables.manifest_lines(spark, tables_dir))
+    return decode.decode_files(read_clip_bytes(tables.raw_objects(spark, tables_dir), marked, prefix))
+
+
+def catalog_content_audit(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Clips and dates whose catalog rows differ from their processed sidecars; see also ``unaudited_clips``."""
+    expected = stage(decode.detection_rows(_marked_clips_typed(spark, tables_dir, prefix)), "audited-rows")
+    return content_audit.catalog_differences(expected, tables.detections(spark, tables_dir))
+
+
+def unaudited_clips(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Processed sidecars that the content audit cannot compare, since they are unreadable or rejected now."""
+    return decode.rejected_files(_marked_clips_typed(spark, tables_dir, prefix))
+
+
+def firmware_reject_rates(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Share of clip sidecars that cannot be ingested, per device firmware."""
+    raw = tables.raw_objects(spark, tables_dir)
+    typed = _all_clips_typed(spark, tables_dir, prefix)
+    return content_audit.firmware_reject_rates(typed, list_clips(raw, prefix), content_audit.session_firmware(raw, prefix))
+
+
+def clip_retry_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts and present state of every sidecar that a sync ever rejected."""
+    return run_history.clip_retry_status(
+        tables.quarantine_log(spark, tables_dir),
+        tables.manifest_lines(spark, tables_dir),
+        tables.raw_objects(spark, tables_dir),
+    )
+
+
+def sync_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every sync run listed, processed, rejected and wrote."""
+    return run_history.sync_status_history(
+        tables.sync_runs(spark, tables_dir),
+        tables.manifest_lines(spark, tables_dir),
+        tables.quarantine_log(spark, tables_dir),
+    )

@@ -242,3 +242,8 @@ def detection_sanity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class names differing only in case or surrounding white space."""
     return quality.class_name_variants(_detections(spark, tables_dir))
+
+
+def closest_track_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close the tracked objects of each clip came to each other."""
+    return rollups.closest_track_approaches(_detections(spark, tables_dir))

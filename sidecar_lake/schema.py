@@ -77,6 +77,32 @@ EDGE_DETECTIONS = T.StructType(
     ]
 )
 
+# One record per sync run: its listing, the ledger objects and the catalog files that it wrote.
+SYNC_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("listed", T.LongType()),
+        T.StructField("ledger_objects", T.ArrayType(T.StringType())),
+        T.StructField(
+            "files",
+            T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])),
+        ),
+    ]
+)
+
+# Sidecars that sync runs rejected, one row per run and sidecar.
+QUARANTINE_LOG = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("packet_no", T.IntegerType()),
+        T.StructField("failed_at", T.TimestampType()),
+    ]
+)
+
 # One decoded packet, every field nullable; the wire carries unsigned 32-bit
 # integers, so they widen to BIGINT, and floats widen to DOUBLE.
 PACKET = T.StructType(

@@ -1,7 +1,7 @@
 """The lake's tables stored side by side as Parquet in one folder.
 
-A tables folder holds ``raw_objects``, ``manifest_lines``, ``detections`` and
-``edge_detections`` as ``{name}.parquet``. Each reader applies the lake's
+A tables folder holds ``raw_objects``, ``manifest_lines``, ``detections``,
+``edge_detections``, ``sync_runs`` and ``quarantine_log`` as ``{name}.parquet``. Each reader applies the lake's
 schema, so column types do not depend on how a writer stored them.
 """
 
@@ -42,3 +42,13 @@ def detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detections waiting on the edge to be encoded into sidecars."""
     return _read(spark, tables_dir, "edge_detections", schema.EDGE_DETECTIONS)
+
+
+def sync_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per sync run."""
+    return _read(spark, tables_dir, "sync_runs", schema.SYNC_RUNS)
+
+
+def quarantine_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sidecars rejected by past sync runs, once per run."""
+    return _read(spark, tables_dir, "quarantine_log", schema.QUARANTINE_LOG)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("raw_objects", "manifest_lines", "detections", "edge_detections")
+TABLES = ("raw_objects", "manifest_lines", "detections", "edge_detections", "sync_runs", "quarantine_log")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -51,8 +51,6 @@ _TAG_SLOT = {
     TAG_X2: 9,
     TAG_Y2: 10,
 }
-_UINT_TAGS = frozenset({TAG_FRAME_ID, TAG_TRACK_ID})
-_FLOAT_TAGS = frozenset({TAG_CONFIDENCE, TAG_X1, TAG_Y1, TAG_X2, TAG_Y2})
 
 # Decode error reasons, in the words the quarantine table uses.
 UNREADABLE = "unreadable"

@@ -146,11 +146,6 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_decode_batches, out)
 
 
-def decode_and_type(files: DataFrame) -> DataFrame:
-    """Decode files (key, tier, content, ...) and decide on each one; see ``decode_files``."""
-    return decode_files(files)
-
-
 def packet_rows(decoded: DataFrame) -> DataFrame:
     """One row per packet of every file that decodes without error.
 

@@ -14,7 +14,9 @@ from sidecar_lake.functions.keys import normalize_prefix
 from sidecar_lake.functions.timestamps import utc_date, with_iso_utc
 from sidecar_lake.operators import content_audit, decode, encode, inventory, run_history
 from sidecar_lake.schema import RAW_PREFIX
-from sidecar_lake.session import stage
+from sidecar_lake.session import new_work_dir, stage
+from sidecar_lake.sinks.quarantine import add_rejections
+from sidecar_lake.sinks.sidecar_objects import write_sidecars
 from sidecar_lake.sources import tables
 from sidecar_lake.sources.ledger import ledger_keys, parse_ledger
 from sidecar_lake.sources.raw_area import all_clip_bytes, list_clips, parse_clip_keys, read_clip_bytes
@@ -48,7 +50,7 @@ def raw_clip_scan(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX
 
 
 def _all_clips_typed(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
-    return decode.decode_and_type(all_clip_bytes(tables.raw_objects(spark, tables_dir), prefix))
+    return decode.decode_files(all_clip_bytes(tables.raw_objects(spark, tables_dir), prefix))
 
 
 def klv_decode(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -94,12 +96,20 @@ def clip_identity_mismatch(spark: SparkSession, tables_dir: str, prefix: str = R
     return decode.clip_identity_mismatch(decoded, prefix)
 
 
-def clip_error_quarantine(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Pending clip sidecars that cannot be decoded or typed, with the first reason."""
+def clip_error_quarantine(
+    spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX, quarantine: str | None = None
+) -> DataFrame:
+    """Pending clip sidecars that cannot be decoded or typed, with the first reason.
+
+    They are also added to the table at ``quarantine``, by default a new one in
+    the shared work folder.
+    """
     raw = tables.raw_objects(spark, tables_dir)
     pending = inventory.pending_clips(raw, tables.manifest_lines(spark, tables_dir), prefix)
-    typed = decode.decode_and_type(read_clip_bytes(raw, pending, prefix))
-    return decode.rejected_files(typed)
+    typed = decode.decode_files(read_clip_bytes(raw, pending, prefix))
+    rejected = stage(decode.rejected_files(typed), "rejected-clips")
+    add_rejections(spark, quarantine or new_work_dir(spark, "quarantine"), rejected)
+    return rejected
 
 
 def upload_latency(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -162,10 +172,18 @@ def encoder_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode.encoder_input_validation(tables.edge_detections(spark, tables_dir))
 
 
-def klv_encode(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Edge detections encoded into one sidecar blob per clip; refused clips left out."""
+def klv_encode(
+    spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX, raw_area: str | None = None
+) -> DataFrame:
+    """Edge detections encoded into one sidecar per clip; ``klv_encode_refusals`` reports refused clips.
+
+    Each sidecar is also written under its key in the folder ``raw_area``, by
+    default a new one in the shared work folder.
+    """
     encoded = encode.encode_edge_detections(tables.edge_detections(spark, tables_dir), normalize_prefix(prefix))
-    return encode.accepted_blobs(encoded)
+    blobs = stage(encode.accepted_blobs(encoded), "encoded-sidecars")
+    write_sidecars(blobs, raw_area or new_work_dir(spark, "raw-area"))
+    return blobs
 
 
 def klv_encode_refusals(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX) -> DataFrame:

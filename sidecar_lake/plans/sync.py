@@ -25,6 +25,7 @@ from sidecar_lake.schema import CLIP_ID_COLUMNS, DETECTION_COLUMNS, RAW_PREFIX
 from sidecar_lake.session import checkpoint_root, configure, stage
 from sidecar_lake.sinks import catalog_writer, ledger_writer
 from sidecar_lake.sinks.catalog_writer import CLIP_DATE_COLUMNS
+from sidecar_lake.sinks.quarantine import add_rejections
 from sidecar_lake.sources.catalog import detections_path, ledger_path, read_detections
 from sidecar_lake.sources.ledger import ledger_keys, lines_from_files, parse_ledger
 from sidecar_lake.sources.raw_area import metadata as raw_metadata
@@ -112,8 +113,7 @@ def run_sync(
     write = catalog_writer.append_rows(spark, catalog_root, written.select(*DETECTION_COLUMNS), dates)
 
     rejected = decode.rejected_files(typed)
-    if not rejected.isEmpty():
-        rejected.write.mode("append").parquet(quarantine_path(catalog_root))
+    add_rejections(spark, quarantine_path(catalog_root), rejected)
     accepted = typed.where(F.col("problem").isNull()).select("key")
     marked = ledger_writer.append_keys(catalog_root, accepted, processed_at)
 
@@ -164,21 +164,23 @@ def replace_clips(
     chosen: DataFrame,
     prefix: str = RAW_PREFIX,
     processed_at: datetime | None = None,
+    mark_empty: bool = True,
 ) -> ReplaceResult:
     """Re-decode the chosen keys and replace their clips' rows on every date.
 
     The identity of a replaced clip comes from its new rows. Rejected keys
     leave their old rows; an accepted empty key removes nothing. When two
     chosen keys give the same identity, the key that sorts last wins.
-    Accepted keys are marked in the ledger again.
+    Accepted keys are marked in the ledger again, empty ones only with
+    ``mark_empty``.
     """
     configure(spark)
     typed = decode_pending(raw_objects, chosen.select("key").distinct(), prefix)
     rows = stage(choose_latest_key(decode.detection_rows(typed, keep=("key",))), "replacement-rows")
     ids = rows.select(*CLIP_ID_COLUMNS).distinct()
     write = catalog_writer.rewrite_dates(spark, catalog_root, ids, rows.select(*DETECTION_COLUMNS))
-    accepted = typed.where(F.col("problem").isNull()).select("key")
-    marked = ledger_writer.append_keys(catalog_root, accepted, processed_at)
+    accepted = typed.where(F.col("problem").isNull() & (F.lit(mark_empty) | (F.size("packets") > 0)))
+    marked = ledger_writer.append_keys(catalog_root, accepted.select("key"), processed_at)
     return ReplaceResult(rows.select("key").distinct(), decode.rejected_files(typed), write, marked)
 
 
@@ -192,9 +194,13 @@ def changed_keys(raw_objects: DataFrame, lines: DataFrame, prefix: str = RAW_PRE
 def replace_changed_clips(
     spark: SparkSession, raw_objects: DataFrame, catalog_root: str, prefix: str = RAW_PREFIX
 ) -> ReplaceResult:
-    """Upsert clips whose sidecar was uploaded again after it was processed."""
+    """Upsert clips whose sidecar was uploaded again after it was processed.
+
+    A changed sidecar that is empty now replaces nothing and is not marked, so
+    it stays in the report of changed clips.
+    """
     chosen = stage(changed_keys(raw_objects, ledger_lines(spark, catalog_root), prefix), "changed-keys")
-    return replace_clips(spark, raw_objects, catalog_root, chosen, prefix)
+    return replace_clips(spark, raw_objects, catalog_root, chosen, prefix, mark_empty=False)
 
 
 def backfill(

@@ -102,6 +102,44 @@ for _tag, _slot in _TAG_SLOT.items():
     _SLOT[_tag] = _slot
 
 
+# Letters of the struct layout for a value of each kind; text has its length in front.
+_LETTER = {1: "I", 2: "f", 3: "s"}
+
+
+def _layout(data: bytes, start: int, end: int) -> tuple[struct.Struct, tuple] | None:
+    """How to read a packet with all fields in the encoder's order in one call.
+
+    Gives the payload's layout and its tag and length bytes; None for any
+    other packet. The packet must have been decoded without error.
+    """
+    parts: list[str] = []
+    heads: list[bytes] = []
+    while start < end:
+        tag, size = data[start], data[start + 1]
+        if _SLOT[tag] != len(heads):
+            return None
+        kind = _KIND[tag]
+        parts.append(f"2s{size if kind == 3 else ''}{_LETTER[kind]}")
+        heads.append(data[start : start + 2])
+        start += 2 + size
+    return (struct.Struct(">" + "".join(parts)), tuple(heads)) if len(heads) == len(FIELD_ORDER) else None
+
+
+def _read_alike(layout: tuple[struct.Struct, tuple], data: bytes, start: int) -> tuple | None:
+    """The fields of a packet laid out like an earlier one; None if it is not or holds invalid text."""
+    read = layout[0].unpack_from(data, start)
+    if read[::2] != layout[1]:
+        return None
+    session, clip, frame, time, track, name, *reals = read[1::2]
+    try:
+        return (
+            session.decode(), clip.decode(), frame, time.decode(), track, name.decode(),
+            *[round(real, 4) for real in reals],
+        )
+    except UnicodeDecodeError:
+        return None
+
+
 def decode_file(data: bytes) -> DecodedFile:
     """Decode a whole sidecar; an empty file has no packets and no error.
 
@@ -109,6 +147,9 @@ def decode_file(data: bytes) -> DecodedFile:
     skipped and a repeated tag keeps its last value. A truncated header or
     payload, a numeric value that is not 4 bytes, invalid UTF-8 and a triplet
     running past its packet's end are errors.
+
+    Packets of a file are mostly laid out alike, so each is first read by the
+    layout of the last packet of its length; only others are read tag by tag.
     """
     out = DecodedFile()
     data = bytes(data)
@@ -119,6 +160,7 @@ def decode_file(data: bytes) -> DecodedFile:
     packets = out.packets
     pos = 0
     packet_no = 0
+    layouts: dict[int, tuple | None] = {}
     while pos < end_of_file:
         if end_of_file - pos < 2:
             out.error, out.error_packet = TRUNCATED_HEADER, packet_no
@@ -128,6 +170,14 @@ def decode_file(data: bytes) -> DecodedFile:
         if end > end_of_file:
             out.error, out.error_packet = TRUNCATED_PAYLOAD, packet_no
             return out
+        begin = pos
+        layout = layouts.get(end - begin)
+        fields = _read_alike(layout, data, begin) if layout else None
+        if fields is not None:
+            packets.append((packet_no, *fields, False, False))
+            packet_no += 1
+            pos = end
+            continue
         values: list = [None] * 11
         seen = 0
         repeated = False
@@ -172,6 +222,7 @@ def decode_file(data: bytes) -> DecodedFile:
                 values[slot] = round(unpack_from(_F32, data, start)[0], 4)
         packets.append((packet_no, *values, repeated, unknown))
         packet_no += 1
+        layouts[end - begin] = _layout(data, begin, end)
     return out
 
 

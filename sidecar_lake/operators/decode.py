@@ -61,7 +61,7 @@ _ARROW_PACKET = pa.struct(
 # Positions in a decoded packet tuple (see klv.decode_file).
 _TIMESTAMP = 4
 _FRAME_ID = 3
-_FIELDS = range(1, 12)
+_FIELDS = slice(1, 12)
 
 
 def packet_problem(packet: tuple, ts_utc: int | None) -> str | None:
@@ -74,7 +74,7 @@ def packet_problem(packet: tuple, ts_utc: int | None) -> str | None:
         return "missing_field"
     if ts_utc is None:
         return "bad_timestamp"
-    if any(packet[i] is None for i in _FIELDS):
+    if None in packet[_FIELDS]:
         return "missing_field"
     if packet[_FRAME_ID] > INT32_MAX:
         return "frame_id_range"
@@ -105,12 +105,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     problem = packet_problem(packet, ts)
                     if problem is not None:
                         problem_packet = packet[0]
-                for i, value in enumerate(packet):
-                    columns[i].append(value)
                 columns[-1].append(ts)
+            for column, values in zip(columns, zip(*decoded.packets)):
+                column.extend(values)
             if problem is None and decoded.error is not None:
                 problem, problem_packet = decoded.error, decoded.error_packet
-            offsets.append(len(columns[0]))
+            offsets.append(len(columns[-1]))
             for column, value in zip(verdicts, (decoded.error, decoded.error_packet, problem, problem_packet)):
                 column.append(value)
         struct = pa.StructArray.from_arrays(

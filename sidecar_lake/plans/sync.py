@@ -30,6 +30,7 @@ from sidecar_lake.sources.catalog import detections_path, ledger_path, read_dete
 from sidecar_lake.sources.ledger import ledger_keys, lines_from_files, parse_ledger
 from sidecar_lake.sources.raw_area import metadata as raw_metadata
 from sidecar_lake.sources.raw_area import list_clips, read_clip_bytes
+from sidecar_lake.streaming.write_log import WriteLog
 
 @dataclass
 class SyncResult:
@@ -89,14 +90,18 @@ def run_sync(
     prefix: str = RAW_PREFIX,
     processed_at: datetime | None = None,
     table: str | None = None,
+    log: WriteLog | None = None,
 ) -> SyncResult:
     """One idempotent pass: ingest every clip sidecar not yet in the ledger.
 
     With ``table``, the catalog is also published (or refreshed) as that
     table afterwards, so dates written by this run become visible to it.
+    A stream passes its ``log``, by which clips spread over several triggers
+    are written as in one run.
     """
     configure(spark)
     checkpoint_root(spark)
+    catalog_writer.finish_rewrites(spark, catalog_root)
     lines = ledger_lines(spark, catalog_root)
     # Staged: the listing (the ledger changes during the run), the
     # decoded files (costly to redo) and the clip-dates already in the
@@ -108,8 +113,13 @@ def run_sync(
 
     rows = decode.detection_rows(typed, keep=("key",))
     dates = catalog_writer._dates(rows)
-    present = stage(catalog_writer.existing_clip_dates(spark, catalog_root, rows, dates), "present-clip-dates")
+    present = catalog_writer.existing_clip_dates(spark, catalog_root, rows, dates)
+    if log is not None:
+        present = log.closed(present, dates)
+    present = stage(present, "present-clip-dates")
     written = rows.join(present, CLIP_DATE_COLUMNS, "left_anti").select("key", *DETECTION_COLUMNS)
+    if log is not None:
+        log.add(written)
     write = catalog_writer.append_rows(spark, catalog_root, written.select(*DETECTION_COLUMNS), dates)
 
     rejected = decode.rejected_files(typed)

@@ -7,6 +7,11 @@ Two write paths keep the catalog free of duplicates without fixed file names:
 * ``rewrite_dates`` replaces whole date partitions with their surviving rows
   plus new rows, for clips uploaded again, backfills and removals.
 
+Replacing partitions is not one atomic step. The rows to put in place are stored
+and noted in the catalog folder first, and every write begins with
+``finish_rewrites``, which completes a replacement that was interrupted. A
+catalog therefore takes one writer at a time.
+
 Rows are spread with a rebalance on ``date``: adaptive execution splits a hot
 date over several tasks and packs small ones together, so files stay large
 and a date holding a third of all rows does not land in one task.
@@ -14,6 +19,7 @@ and a date holding a third of all rows does not land in one task.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +33,8 @@ from sidecar_lake.session import stage
 from sidecar_lake.sources.catalog import detections_path, read_detections
 
 CLIP_DATE_COLUMNS = [*CLIP_ID_COLUMNS, "date"]
+# A note on a replacement of partitions: written when it starts and when it is done.
+_NOTE = "id string, dates array<date>, done boolean"
 
 
 @dataclass
@@ -71,17 +79,17 @@ def _rebalanced(rows: DataFrame) -> DataFrame:
 
 
 def existing_clip_dates(spark: SparkSession, catalog_root: str, rows: DataFrame, dates: list[date]) -> DataFrame:
-    """Clip-dates of ``rows`` that already have rows in the catalog.
+    """Clip-dates of ``rows`` that already have rows in the catalog, with their number as ``held``.
 
     Only the given date partitions are read, and only the identity columns.
     """
     if not dates:
-        return spark.createDataFrame([], "session_id string, clip_id string, tier string, date date")
+        return spark.createDataFrame([], "session_id string, clip_id string, tier string, date date, held long")
     existing = (
         read_detections(spark, detections_path(catalog_root))
         .where(F.col("date").isin(dates))
-        .select(*CLIP_DATE_COLUMNS)
-        .distinct()
+        .groupBy(*CLIP_DATE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("held"))
     )
     return existing.join(rows.select(*CLIP_DATE_COLUMNS).distinct(), CLIP_DATE_COLUMNS, "left_semi")
 
@@ -107,6 +115,7 @@ def append_rows(
 
 def append_new_rows(spark: SparkSession, catalog_root: str, rows: DataFrame) -> CatalogWrite:
     """Append only rows whose clip-date has no row in the catalog yet."""
+    finish_rewrites(spark, catalog_root)
     rows = stage(rows.select(*DETECTION_COLUMNS), "new-rows")
     dates = _dates(rows)
     present = stage(existing_clip_dates(spark, catalog_root, rows, dates), "present-clip-dates")
@@ -114,6 +123,58 @@ def append_new_rows(spark: SparkSession, catalog_root: str, rows: DataFrame) ->
     return append_rows(spark, catalog_root, fresh, dates)
 
 
+def _rewrites_path(catalog_root: str) -> str:
+    return f"{catalog_root.rstrip('/')}/_rewrites"
+
+
+def finish_rewrites(spark: SparkSession, catalog_root: str) -> int:
+    """Complete partition replacements that were interrupted; returns how many there were."""
+    try:
+        notes = spark.read.schema(_NOTE).parquet(f"{_rewrites_path(catalog_root)}/notes")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return 0
+    # One row per interrupted run.
+    open_notes = notes.groupBy("id").agg(F.max("done").alias("done"), F.first("dates").alias("dates")).where("NOT done").collect()
+    for note in open_notes:
+        _put_in_place(spark, catalog_root, note["id"], note["dates"])
+    return len(open_notes)
+
+
+def _replace_dates(spark: SparkSession, catalog_root: str, rows: DataFrame, dates: list[date]) -> list[date]:
+    """Make ``rows`` the whole content of the given dates; returns the dates left without rows."""
+    run = uuid.uuid4().hex
+    rows.select(*DETECTION_COLUMNS).write.parquet(f"{_rewrites_path(catalog_root)}/rows-{run}")
+    _note(spark, catalog_root, run, dates, False)
+    return _put_in_place(spark, catalog_root, run, dates)
+
+
+def _note(spark: SparkSession, catalog_root: str, run: str, dates: list[date], done: bool) -> None:
+    note = spark.createDataFrame([(run, dates, done)], _NOTE).coalesce(1)
+    note.write.mode("append").parquet(f"{_rewrites_path(catalog_root)}/notes")
+
+
+def _put_in_place(spark: SparkSession, catalog_root: str, run: str, dates: list[date]) -> list[date]:
+    """Overwrite the dates with the stored rows of a run; can be repeated."""
+    path = detections_path(catalog_root)
+    rows = read_detections(spark, f"{_rewrites_path(catalog_root)}/rows-{run}")
+    emptied = sorted(set(dates) - set(_dates(rows)))
+    if len(emptied) < len(dates):
+        (
+            _rebalanced(rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(path)
+        )
+    empty = spark.createDataFrame([], schema.DETECTIONS).drop("date")
+    for day in emptied:
+        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    _note(spark, catalog_root, run, dates, True)
+    return emptied
+
+
 def rewrite_dates(
     spark: SparkSession, catalog_root: str, remove_ids: DataFrame, add_rows: DataFrame
 ) -> CatalogWrite:
@@ -121,10 +182,11 @@ def rewrite_dates(
 
     Only the affected date partitions are rewritten: those holding a removed
     clip or a new row. Each is replaced by its surviving rows plus the new
-    rows, staged through a checkpoint first because the job reads the very
-    partitions it overwrites. A date left with no rows is overwritten with an
+    rows, stored first because the job reads the very partitions it
+    overwrites. A date left with no rows is overwritten with an
     empty file set, so it no longer holds rows.
     """
+    finish_rewrites(spark, catalog_root)
     path = detections_path(catalog_root)
     catalog = read_detections(spark, path)
     ids = stage(remove_ids.select(*CLIP_ID_COLUMNS).distinct(), "removed-clips")
@@ -134,22 +196,11 @@ def rewrite_dates(
     if not dates:
         return CatalogWrite([], [], [])
     survivors = catalog.where(F.col("date").isin(dates)).join(ids, CLIP_ID_COLUMNS, "left_anti")
-    merged = stage(survivors.select(*DETECTION_COLUMNS).unionByName(add), "rewritten-dates")
-    kept_dates = _dates(merged)
-    emptied = [d for d in dates if d not in set(kept_dates)]
+    merged = survivors.select(*DETECTION_COLUMNS).unionByName(add)
     before = _file_list(spark, path, dates)
-    if kept_dates:
-        (
-            _rebalanced(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(path)
-        )
-    empty = spark.createDataFrame([], schema.DETECTIONS).drop("date")
-    for day in emptied:
-        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
-    return CatalogWrite(_added_files(spark, path, kept_dates, before), dates, emptied)
+    emptied = _replace_dates(spark, catalog_root, merged, dates)
+    kept = [d for d in dates if d not in emptied]
+    return CatalogWrite(_added_files(spark, path, kept, before), dates, emptied)
 
 
 def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | None = None) -> CatalogWrite:
@@ -157,6 +208,7 @@ def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | No
 
     By default every date holding more than one file is compacted.
     """
+    finish_rewrites(spark, catalog_root)
     path = detections_path(catalog_root)
     catalog = read_detections(spark, path)
     if dates is None:
@@ -169,13 +221,6 @@ def compact_dates(spark: SparkSession, catalog_root: str, dates: list[date] | No
         dates = _dates(per_date)
     if not dates:
         return CatalogWrite([], [], [])
-    staged = stage(catalog.where(F.col("date").isin(dates)), "compacted-dates")
     before = _file_list(spark, path, dates)
-    (
-        _rebalanced(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    _replace_dates(spark, catalog_root, catalog.where(F.col("date").isin(dates)), dates)
     return CatalogWrite(_added_files(spark, path, dates, before), dates, [])

@@ -5,7 +5,9 @@ size, modified_at, content) in a landing folder. Each micro-batch runs the
 batch sync on the objects that arrived, through ``foreachBatch``; the sync is
 idempotent (ledger plus clip-date check), so the at-least-once delivery of
 ``foreachBatch`` never duplicates rows. Progress lives in the streaming
-checkpoint, so a stopped stream resumes where it stopped.
+checkpoint, so a stopped stream resumes where it stopped. A log of written
+clip-dates beside it makes the catalog the same however the arrivals fall into
+micro-batches.
 
 There is no watermark and no age limit: an object uploaded weeks after its
 capture, or with an old modification time, is ingested like any other.
@@ -19,11 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 from sidecar_lake.plans.sync import run_sync
 from sidecar_lake.schema import RAW_OBJECTS, RAW_PREFIX
 from sidecar_lake.session import configure
+from sidecar_lake.streaming.write_log import WriteLog
 
 # Files are never skipped for their age.
 _NO_AGE_LIMIT = "365000d"
 
 
+def _write_log(checkpoint_dir: str, batch_id: int) -> WriteLog:
+    return WriteLog(f"{checkpoint_dir.rstrip('/')}/written-clip-dates", batch_id)
+
+
 def arriving_objects(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw-area objects from Parquet files landing in a folder."""
     reader = (
@@ -54,7 +61,7 @@ def start_sync_stream(
     configure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        run_sync(batch.sparkSession, batch, catalog_root, prefix)
+        run_sync(batch.sparkSession, batch, catalog_root, prefix, log=_write_log(checkpoint_dir, batch_id))
 
     writer = (
         arriving_objects(spark, landing_dir, max_files_per_trigger)
@@ -119,7 +126,7 @@ def start_file_tree_sync_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        run_sync(batch.sparkSession, tree.restricted(batch), catalog_root, prefix)
+        run_sync(batch.sparkSession, tree.restricted(batch), catalog_root, prefix, log=_write_log(checkpoint_dir, batch_id))
 
     writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:

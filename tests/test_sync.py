@@ -442,3 +442,56 @@ def test_missing_file_has_no_content(spark, work_dir):
     keys = spark.createDataFrame([("raw/s1/hits/empty.klv",), ("raw/s1/hits/gone.klv",)], "key string")
     read = {r["key"]: r["content"] for r in FileTree(spark, f"file://{work_dir}").read(keys).collect()}
     assert read == {"raw/s1/hits/empty.klv": b"", "raw/s1/hits/gone.klv": None}
+
+
+def test_clip_in_two_sidecars_is_written_alike_in_any_triggers(spark, work_dir):
+    day = "2030-03-01T10:00:0"
+    first, second = obj("raw/s1/hits/a.klv", clip_bytes("s1", "c1", [day + "0Z"])), obj("raw/s1/hits/b.klv", clip_bytes("s1", "c1", [day + "1Z"] * 2))
+    held = obj("raw/s1/hits/d.klv", clip_bytes("s1", "c0", [day + "3Z"]))
+    seed = raw_area(spark, [obj("raw/s1/hits/old.klv", clip_bytes("s1", "c0", [day + "2Z"]))])
+    batch_root, stream_root = f"{work_dir}/batch", f"{work_dir}/stream"
+    for root in (batch_root, stream_root):
+        sync.run_sync(spark, seed, root)
+    sync.run_sync(spark, raw_area(spark, [first, second, held]), batch_root)
+    for arrived in (first, second, held):
+        raw_area(spark, [arrived]).write.mode("append").parquet(f"{work_dir}/landing")
+        run_stream_until_idle(spark, f"{work_dir}/landing", stream_root, f"{work_dir}/checkpoint")
+    assert len(catalog_rows(spark, batch_root)) == 4
+    assert catalog_rows(spark, stream_root) == catalog_rows(spark, batch_root)
+
+
+def test_repeated_trigger_adds_no_rows_twice(spark, work_dir):
+    from sidecar_lake.streaming.write_log import WriteLog
+
+    area = [raw_area(spark, [obj(f"raw/s1/hits/{k}.klv", clip_bytes("s1", "c1", ["2030-03-01T10:00:00Z"] * n))]) for k, n in (("a", 1), ("b", 2))]
+    root, lost = f"{work_dir}/catalog", f"{work_dir}/lost-ledger"
+    for trigger in (0, 1):
+        sync.run_sync(spark, area[trigger], root, log=WriteLog(f"{work_dir}/log", trigger))
+    rows = catalog_rows(spark, root)
+    assert len(rows) == 3
+    # The second trigger is repeated as if it had stopped before marking its key.
+    open_catalog(spark, root).write.partitionBy("date").parquet(detections_path(lost))
+    sync.run_sync(spark, area[1], lost, log=WriteLog(f"{work_dir}/log", 1))
+    assert catalog_rows(spark, lost) == rows
+
+
+def test_interrupted_rewrite_is_completed_by_the_next_write(spark, work_dir, monkeypatch):
+    day = "2030-03-01T10:00:00Z"
+    area = raw_area(spark, [obj(f"raw/s1/hits/{c}.klv", clip_bytes("s1", c, [day])) for c in ("c1", "c2")])
+    sync.run_sync(spark, area, work_dir)
+    before = catalog_rows(spark, work_dir)
+
+    def stop(spark, root, *_):
+        # The date's old files are gone and the new ones are not there yet.
+        empty = open_catalog(spark, root).limit(0).drop("date")
+        empty.write.mode("overwrite").parquet(f"{detections_path(root)}/date=2030-03-01")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog_writer, "_put_in_place", stop)
+        with pytest.raises(RuntimeError):
+            sync.backfill(spark, area, work_dir, "raw/s1/hits/c1")
+    assert catalog_rows(spark, work_dir) == []
+    sync.run_sync(spark, area, work_dir)
+    assert catalog_rows(spark, work_dir) == before
+    assert catalog_writer.finish_rewrites(spark, work_dir) == 0

@@ -145,9 +145,14 @@ def finish_rewrites(spark: SparkSession, catalog_root: str) -> int:
 def _replace_dates(spark: SparkSession, catalog_root: str, rows: DataFrame, dates: list[date]) -> list[date]:
     """Make ``rows`` the whole content of the given dates; returns the dates left without rows."""
     run = uuid.uuid4().hex
-    rows.select(*DETECTION_COLUMNS).write.parquet(f"{_rewrites_path(catalog_root)}/rows-{run}")
+    stored = f"{_rewrites_path(catalog_root)}/rows-{run}"
+    rows.select(*DETECTION_COLUMNS).write.mode("errorifexists").parquet(stored)
     _note(spark, catalog_root, run, dates, False)
-    return _put_in_place(spark, catalog_root, run, dates)
+    emptied = _put_in_place(spark, catalog_root, run, dates)
+    # The folder was made above, and its rows are in the catalog now.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return emptied
 
 
 def _note(spark: SparkSession, catalog_root: str, run: str, dates: list[date], done: bool) -> None:

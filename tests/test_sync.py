@@ -252,6 +252,7 @@ def test_compaction_keeps_rows_bit_for_bit(spark, work_dir):
     assert len(files_before) == 6 and len(files_after) < len(files_before)
     assert [str(d) for d in write.dates] == ["2030-03-01"]
     assert repr(after) == repr(before)
+    assert os.listdir(os.path.join(work_dir, "_rewrites")) == ["notes"]
 
 
 def test_register_is_idempotent_and_sees_new_dates(spark, work_dir):

@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sidecar_lake.llm.frames import rank_within, schema_with, small
 from sidecar_lake.session import stage
@@ -86,20 +87,31 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, keep_
     different lengths reach the driver, where the patterns are planned; pieces
     find their place by their rank among the pieces of equal length.
 
+    The same vocabulary as a ``.json`` tokenizer lies beside the rank file. It
+    is slower, but encodes texts whose runs of white space are too long for the
+    first one's split pattern.
+
     A null or empty text is the separator alone. Repeated rows are packed like
     any other. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(load_tokenizer(ranks_file))
+    # Tasks load this one only when they need it.
+    patient = spark.sparkContext.broadcast(Tokenizer.from_file(str(Path(ranks_file).with_suffix(".json"))))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
 
+    def encode(text: str) -> list[int]:
+        try:
+            return tokenizer.value.encode(text, allowed_special="all")
+        except ValueError:  # the split pattern ran out of stack
+            return patient.value.encode(text, add_special_tokens=False).ids
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.value.encode
         for batch in batches:
             rows: dict[str, list] = {name: [] for name in columns[1:]}
             owners = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), SEPARATOR], dtype="<u4")
+                ids = np.array([*encode(text or ""), SEPARATOR], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     owners.append(i)

@@ -79,3 +79,9 @@ def test_keys_are_confirmed_by_their_lengths():
     body = b"\x02\x14" + bytes(range(1, 21)) + b"\x02\x14" + bytes(range(21, 41))
     assert is_key(b"\x30" + bytes([len(body)]) + body)
     assert not is_key(b"\x30" + bytes([len(body) + 1]) + body)
+
+
+def test_very_long_runs_of_white_space_are_packed(spark):
+    pieces = _pack(spark.createDataFrame([(1, " " * 1_000_000), (2, "a b")], "doc_id long, text string")).collect()
+    ids = [i for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)) for i in r.ids]
+    assert ids == [220] * 1_000_000 + [0, 64, 275, 0]

@@ -6,7 +6,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +21,16 @@ KINDS = ["assign", "access", "hex", "signed_token", "key"]
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+_ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 # Header, payload and signature of a signed token; the first two are JSON objects in base64.
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# One or more lines of base64; a shorter last line counts before a closing marker.
-_BLOB = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*(?:\r?\n[A-Za-z0-9+/]+(?==*\r?\n-----))?={0,2}")
+# A line break, also one written with backslashes as in JSON strings.
+_BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+# One or more lines of base64, the last of which may be shorter.
+_BLOB = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{40,}})*(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]+)?={{0,2}}")
+# How base64 of a DER sequence and of SSH keys begins.
+_DER_START = re.compile(r"M[A-P]")
+_SSH_START = re.compile(r"AAAA..(?:NzaC|VjZHNh)|b3BlbnNzaC1rZXkt")
 # Texts without any of these cannot hold a secret of any kind.
 _HINT = (
     r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA[A-Z0-9]{16}|eyJ[A-Za-z0-9_-]+\.eyJ"""
@@ -79,15 +87,45 @@ def _decoded(candidate: str) -> bytes:
         return b""
 
 
+def _der_size(head: bytes) -> int:
+    """Bytes of the DER element that begins with ``head``, by its length field."""
+    digits = head[1] & 0x7F if head[1] & 0x80 else 0
+    return 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+
+
+def _blob_keys(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Spans of keys in neighbouring lines of base64; lines before and after a key may belong to something else."""
+    if text[start] in "nr" and text[start - 1 : start] == "\\":
+        start += 1  # the letter of a line break written with a backslash
+    breaks = [m.span() for m in _BREAK.finditer(text, start, end)]
+    starts, ends = [start, *(after for _, after in breaks)], [*(before for before, _ in breaks), end]
+    lines = [text[a:b].rstrip("=") for a, b in zip(starts, ends, strict=True)]
+    joined, places = "".join(lines), list(accumulate(map(len, lines), initial=0))
+    spans, first = [], 0
+    while first < len(lines):
+        at, stops = places[first], []
+        if first == 0 or _SSH_START.match(joined, at):
+            stops = [len(lines), len(lines) - 1]
+        if _DER_START.match(joined, at) and len(joined) - at >= 8:
+            stop = at + -(-4 * _der_size(_decoded(joined[at : at + 8])) // 3)
+            stops += [i for i in [bisect_left(places, stop)] if i < len(places) and places[i] == stop]
+        last = next((i for i in stops if i > first and is_key(_decoded(joined[at : places[i]]))), None)
+        if last:
+            spans.append((starts[first], ends[last - 1], "key"))
+        first = last or first + 1
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in code points: pattern matches, and encoded keys and tokens that decode."""
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     runs = [(m.start(), m.end()) for m in _HEX.finditer(text)]
     spans += [(start, end, "hex") for start, end in runs]
+    runs += [(m.start(), m.end()) for m in _ANY_HEX.finditer(text)]
     spans += [(start, end, "key") for start, end in runs if (end - start) % 2 == 0 and is_key(bytes.fromhex(text[start:end]))]
     spans += [(m.start(), m.end(), "signed_token") for m in _TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
-    spans += [(m.start(), m.end(), "key") for m in _BLOB.finditer(text) if is_key(_decoded(m[0]))]
+    spans += [span for m in _BLOB.finditer(text) for span in _blob_keys(text, m.start(), m.end())]
     return sorted(set(spans), key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
@@ -109,7 +147,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Assignments to secret-like names, access key ids and long hex runs are
     reported by pattern. Base64 and hex candidates are decoded besides: a key
     is reported if its nested lengths fit exactly, a signed token if its header
-    parses. Texts are scanned in place, without a shuffle. A null or empty text
+    parses. Keys may be hex in either case, or base64 wrapped over lines, also
+    inside a JSON string. Texts are scanned in place, without a shuffle. A null or empty text
     has no spans. An input column named ``secrets`` is replaced.
     """
     packed = docs.select(whole_row(docs).alias("row"), F.col("text").alias("_text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 
 import pytest
@@ -13,7 +15,7 @@ from sidecar_lake.llm.mixing import mix_documents, plan_mix
 from sidecar_lake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sidecar_lake.llm.packing import pack_documents
 from sidecar_lake.llm.quality import judge_quality
-from sidecar_lake.llm.secret_scan import is_key, scan_secrets
+from sidecar_lake.llm.secret_scan import find_secrets, is_key, scan_secrets
 from sidecar_lake.llm.shards import shuffle_into_shards
 from sidecar_lake.llm.toxicity import score_toxicity, train_toxicity
 from sidecar_lake.llm.url_filter import judge_urls
@@ -85,3 +87,25 @@ def test_very_long_runs_of_white_space_are_packed(spark):
     pieces = _pack(spark.createDataFrame([(1, " " * 1_000_000), (2, "a b")], "doc_id long, text string")).collect()
     ids = [i for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)) for i in r.ids]
     assert ids == [220] * 1_000_000 + [0, 64, 275, 0]
+
+
+def test_keys_are_found_in_every_form():
+    # A made-up key: a sequence of two integers, in base64 two full lines and a short one.
+    data = b"\x30\x6a" + 2 * (b"\x02\x33" + bytes(range(1, 52)))
+    encoded = base64.b64encode(data).decode()
+    wrapped = "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+    marked = f"-----BEGIN PRIVATE KEY-----\n{wrapped}\n-----END PRIVATE KEY-----\n"
+    quoted, windows = json.dumps(wrapped)[1:-1], json.dumps(wrapped.replace("\n", "\r\n"))[1:-1]
+    forms = [
+        (marked, wrapped),
+        (json.dumps({"private": marked}), quoted),
+        (json.dumps({"private": marked.replace("\n", "\r\n")}), windows),
+        (f"see\n{wrapped}\n\nthe end", wrapped),
+        (f"see\n{wrapped}\nthanks", wrapped),
+        (f"see\n{encoded}\nthanks", encoded),
+        (f"{'ab' * 32}\n{wrapped}\n", wrapped),
+        (f"der: {data.hex().upper()}.", data.hex().upper()),
+        (f"der: {data.hex()}.", data.hex()),
+    ]
+    for text, key in forms:
+        assert [text[start:end] for start, end, kind in find_secrets(text) if kind == "key"] == [key]

@@ -109,3 +109,13 @@ def test_keys_are_found_in_every_form():
     ]
     for text, key in forms:
         assert [text[start:end] for start, end, kind in find_secrets(text) if kind == "key"] == [key]
+
+
+@pytest.mark.parametrize("long_id", [3, 500, 800])
+def test_a_very_long_document_leaves_no_gap_in_the_mix(spark, long_id):
+    rows = [(i, "word " * (200_000 if i == long_id else 300), "a") for i in range(1001)]
+    rows += [(2000 + i, "word " * 500, "b") for i in range(1000)]
+    planned = plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1, 3)).collect()
+    for source in "ab":
+        own = [r for r in planned if r.source == source]
+        assert 0 <= own[0].target - sum(r.taken for r in own) < 500

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -13,6 +14,8 @@ from sidecar_lake.llm.frames import schema_with, whole_row, with_outputs
 from sidecar_lake.session import stage
 
 SPAN = "struct<start:int,end:int>"
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def line_digest(line: str) -> bytes:
@@ -20,20 +23,41 @@ def line_digest(line: str) -> bytes:
     return blake2b(" ".join(line.lower().split()).encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
+def line_length(line: str) -> int:
+    """Words in a line; without spaces, two characters of such a script count as one, or five of any other."""
+    words = len(line.split())
+    if not line.isascii():
+        words += len(_UNSPACED.findall(line)) // 2
+    if words == 1 and any(c.isalnum() for c in line):
+        words = max(1, len(line.strip()) // 5)
+    return words
+
+
+def compared_spans(text: str, min_words: int) -> Iterator[tuple[int, int]]:
+    """From every line on, the fewest whole lines that have ``min_words`` words: one long line, or several short ones."""
+    lines, start = [], 0
+    for line in text.split("\n"):
+        if words := line_length(line):
+            lines.append((start, start + len(line), words))
+        start += len(line) + 1
+    for i, (start, end, words) in enumerate(lines):
+        while words < min_words and i + 1 < len(lines):
+            i += 1
+            end, words = lines[i][1], words + lines[i][2]
+        if words >= min_words:
+            yield start, end
+
+
 def _line_task(min_words: int):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, digests, starts, ends = [], [], [], []
             for row, text in zip(batch.column("_at").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                start = 0
-                for line in (text or "").split("\n"):
-                    end = start + len(line)
-                    if len(line) >= 2 * min_words - 1 and len(line.split()) >= min_words:
-                        rows.append(row)
-                        digests.append(line_digest(line))
-                        starts.append(start)
-                        ends.append(end)
-                    start = end + 1
+                for start, end in compared_spans(text or "", min_words):
+                    rows.append(row)
+                    digests.append(line_digest(text[start:end]))
+                    starts.append(start)
+                    ends.append(end)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int64()), pa.array(digests, pa.binary()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
                 names=["at", "digest", "start", "end"],
@@ -43,29 +67,35 @@ def _line_task(min_words: int):
 
 
 def _cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without its removed lines and the line breaks that ended them."""
+    """Each text without the lines of its repeated spans and the line breaks that ended them."""
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("_text").to_pylist(), batch.column("removed").to_pylist(), strict=True):
-            if spans:
-                parts, at = [], 0
-                for span in spans:
-                    parts.append(text[at : span["start"]])
-                    at = span["end"] + 1
-                text = "".join([*parts, text[at:]])
-            texts.append(text)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(texts, pa.string()), batch.column("removed")], names=["row", "text", "removed"]
-        )
+        texts, removed = [], []
+        for text, repeats in zip(batch.column("_text").to_pylist(), batch.column("repeats").to_pylist(), strict=True):
+            parts, lines, at = [], [], 0
+            for span in repeats:
+                start = max(span["start"], at)
+                if start <= span["end"]:
+                    parts.append(text[at:start])
+                while start <= span["end"]:
+                    end = text.find("\n", start, span["end"])
+                    end = span["end"] if end < 0 else end
+                    lines.append({"start": start, "end": end})
+                    at = start = end + 1
+            texts.append("".join([*parts, text[at:]]) if lines else text)
+            removed.append(lines)
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, spans)], names=["row", "text", "removed"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """Keep each line of ``min_words`` or more words only where it first occurs.
+    """Keep each line, or passage of short lines, of ``min_words`` or more words only where it first occurs.
 
     Replaces ``text`` by what is left and adds ``removed``, the spans taken out
     as code-point offsets in the original text (end exclusive, without the line
     break). Lines rank by document id (nulls last), then place in the text;
-    equal means the same words, whatever their case and spacing.
+    equal means the same words, whatever their case and spacing. A shorter line
+    is compared together with the lines after it, so it goes only where these
+    are repeated too.
 
     The rows are stored once with a row number, so repeated rows and ids are
     told apart. Lines are grouped by digest with a running minimum in every
@@ -81,13 +111,16 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     )
     ids = stored.select(F.col("_at").alias("at"), F.col("row.doc_id").alias("doc_id"))
     ranked = lines.join(ids, "at").select(
-        "digest", "start", "end", "at", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", "start").alias("rank")
+        "digest", "start", "end", "at", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", "start", "end").alias("rank")
     )
     firsts = ranked.groupBy("digest").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = ranked.join(firsts.select("digest", "first"), "digest").where(F.col("rank") != F.col("first"))
-    spans = repeats.groupBy(F.col("at").alias("_row")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    # What a repeat shares with the first occurrence itself stays.
+    shared = (F.col("first.at") == F.col("at")) & (F.col("first.end") >= F.col("start"))
+    start = F.when(shared, F.col("first.end") + 1).otherwise(F.col("start")).alias("start")
+    spans = repeats.groupBy(F.col("at").alias("_row")).agg(F.sort_array(F.collect_list(F.struct(start, "end"))).alias("repeats"))
     cut = stored.join(spans, F.col("_at") == F.col("_row"), "left").select(
-        "row", F.col("row.text").alias("_text"), F.coalesce("removed", F.array().cast(f"array<{SPAN}>")).alias("removed")
+        "row", F.col("row.text").alias("_text"), F.coalesce("repeats", F.array().cast(f"array<{SPAN}>")).alias("repeats")
     )
     schema = schema_with(cut, "row", f"text string, removed array<{SPAN}>")
     return with_outputs(cut.mapInArrow(_cut_task, schema), "row", docs.columns, ["text", "removed"])

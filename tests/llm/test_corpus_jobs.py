@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sidecar_lake.llm import jobs
 from sidecar_lake.llm.frames import read_table
+from sidecar_lake.llm.line_dedup import remove_repeated_lines
 from sidecar_lake.llm.secret_scan import KINDS
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,19 +180,34 @@ def test_exact_duplicate_groups(spark, tables_dir, documents):
 def test_repeated_lines_are_removed_once_known(spark, tables_dir, documents):
     rows = jobs.documents_without_repeats(spark, tables_dir).collect()
     ranked = sorted((d.doc_id is None, d.doc_id or 0, i) for i, d in enumerate(documents))
-    seen, expected = set(), []
+    seen, expected = {}, []
     for *_, i in ranked:
-        kept, text = [], documents[i].text
-        for line in (text or "").split("\n"):
-            words = tuple(line.lower().split())
-            if len(words) < 8 or words not in seen:
-                kept.append(line)
+        text = documents[i].text
+        lines = (text or "").split("\n")
+        gone = set()
+        for first, line in enumerate(lines):
+            last, words = first, line.lower().split()
+            while words and len(words) < 8 and last + 1 < len(lines):
+                last += 1
+                words += lines[last].lower().split()
             if len(words) >= 8:
-                seen.add(words)
+                where = seen.setdefault(tuple(words), (i, last))
+                if where != (i, last):
+                    gone.update(range(max(first, where[1] + 1) if where[0] == i else first, last + 1))
+        kept = [line for n, line in enumerate(lines) if n not in gone]
         expected.append((documents[i].doc_id, None if text is None else "\n".join(kept).rstrip("\n")))
     assert _order((r.doc_id, r.text and r.text.rstrip("\n")) for r in rows if r.text != "") == _order(e for e in expected if e[1] != "")
 
 
+def test_repeated_short_lines_and_unspaced_lines_are_removed(spark):
+    verse = "\n".join(f"the {n} green bottle\nhangs on the wall" for n in range(10))
+    chinese = "春天的早晨我们沿着河边慢慢走到学校去上课"
+    texts = [f"First\n{verse}\nend", f"A second title\n{verse}\nbye", f"{chinese}\none", f"two\n{chinese}", "so\n" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: "A second title\nbye", 2: texts[2], 3: "two\n", 4: "so\n" * 8}
+
+
 def test_text_counts(spark, tables_dir, documents):
     expected = []
     for d in documents:

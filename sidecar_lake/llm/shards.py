@@ -13,12 +13,29 @@ from sidecar_lake.session import stage
 _SAMPLER_LIMIT = 10**9
 
 
+def _draw(left: np.ndarray, rows: int, rng: np.random.Generator) -> np.ndarray:
+    """Places per shard when ``rows`` of those left are drawn without replacement.
+
+    Above the sampler's range every place is first drawn by itself with the
+    same chance. Taking back, or adding, as many random places as the sum is off
+    makes every choice of ``rows`` places equally likely.
+    """
+    total = int(left.sum())
+    if total < _SAMPLER_LIMIT:
+        return rng.multivariate_hypergeometric(left, rows, method="marginals")
+    drawn = rng.binomial(left, rows / total)
+    missing = rows - int(drawn.sum())
+    pool = left - drawn if missing > 0 else drawn
+    picks = rng.choice(int(pool.sum()), abs(missing), replace=False, shuffle=False)
+    change = np.bincount(np.searchsorted(np.cumsum(pool), picks, side="right"), minlength=len(left))
+    return drawn + np.sign(missing) * change
+
+
 def draw_matrix(rows_per_partition: list[int], shards: int, seed: int) -> list[list[int]]:
     """How many rows each partition sends to each shard, as a uniform shuffle would.
 
     Shard sizes differ by at most one. Each partition draws without
-    replacement from the places left. Above the sampler's range the places are
-    so many that drawing with replacement, bounded by what is left, stands in.
+    replacement from the places left.
     """
     rng = np.random.default_rng(seed)
     total = sum(rows_per_partition)
@@ -26,13 +43,8 @@ def draw_matrix(rows_per_partition: list[int], shards: int, seed: int) -> list[l
     left[rng.permutation(shards)[: total % shards]] += 1
     matrix = []
     for rows in rows_per_partition:
-        drawn = np.zeros(shards, dtype=np.int64)
-        while left.sum() >= _SAMPLER_LIMIT and drawn.sum() < rows:
-            more = np.minimum(rng.multinomial(rows - drawn.sum(), left / left.sum()), left)
-            drawn, left = drawn + more, left - more
-        if drawn.sum() < rows:
-            more = rng.multivariate_hypergeometric(left, rows - drawn.sum(), method="marginals")
-            drawn, left = drawn + more, left - more
+        drawn = _draw(left, rows, rng)
+        left = left - drawn
         matrix.append(drawn.tolist())
     return matrix
 

@@ -6,6 +6,7 @@ import base64
 import json
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from sidecar_lake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sidecar_lake.llm.packing import pack_documents
 from sidecar_lake.llm.quality import judge_quality
 from sidecar_lake.llm.secret_scan import find_secrets, is_key, scan_secrets
-from sidecar_lake.llm.shards import shuffle_into_shards
+from sidecar_lake.llm.shards import draw_matrix, shuffle_into_shards
 from sidecar_lake.llm.toxicity import score_toxicity, train_toxicity
 from sidecar_lake.llm.url_filter import judge_urls
 
@@ -119,3 +120,11 @@ def test_a_very_long_document_leaves_no_gap_in_the_mix(spark, long_id):
     for source in "ab":
         own = [r for r in planned if r.source == source]
         assert 0 <= own[0].target - sum(r.taken for r in own) < 500
+
+
+def test_huge_tables_are_dealt_without_replacement():
+    half = 10**9
+    drawn = [draw_matrix([half, half], 2, seed) for seed in range(300)]
+    assert all(a + c == b + d == a + b == c + d == half for (a, b), (c, d) in drawn)
+    # Drawing with replacement would double the variance.
+    assert np.var([first[0] for first, _ in drawn]) == pytest.approx(half / 8, rel=0.3)

@@ -1,23 +1,29 @@
-"""Corpus jobs over a tables folder holding ``documents``, ``labels`` and ``pages`` as Parquet.
+"""Corpus jobs over a tables folder holding ``documents``, ``labels``, ``pages``, ``benchmark``
+and ``embeddings`` as Parquet.
 
 Each job takes a session and the folder, applies one operator to the whole
-table and returns what it decided per document, page or piece.
+table and returns what it decided per document, page, piece, item or vector.
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sidecar_lake.llm.clusters import cluster_vectors
 from sidecar_lake.llm.exact_dedup import exact_duplicates
 from sidecar_lake.llm.frames import read_table
 from sidecar_lake.llm.line_dedup import remove_repeated_lines
 from sidecar_lake.llm.mixing import plan_mix
 from sidecar_lake.llm.near_dedup import near_duplicates
 from sidecar_lake.llm.packing import pack_documents
+from sidecar_lake.llm.pieces import decode_pieces, encode_pieces
 from sidecar_lake.llm.quality import judge_quality
+from sidecar_lake.llm.ranked_search import rank_documents
 from sidecar_lake.llm.secret_scan import scan_secrets
 from sidecar_lake.llm.shards import shuffle_into_shards
 from sidecar_lake.llm.toxicity import score_toxicity, train_toxicity
@@ -120,3 +126,35 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts, probability of good quality and verdict for every document."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    """Digest of each list of ids, written as little-endian 32-bit integers."""
+    values, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+    return pa.array([sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(offsets, offsets[1:], strict=False)], pa.string())
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text they decode to, as digests."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.sha2(decode_pieces(encoded, model_file).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every complete embedding."""
+    clustered = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid.cast("binary"), 256).alias("centroid_sha256")
+    )

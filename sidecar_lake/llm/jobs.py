@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from sidecar_lake.llm.clusters import cluster_vectors
 from sidecar_lake.llm.exact_dedup import exact_duplicates
 from sidecar_lake.llm.frames import read_table
-from sidecar_lake.llm.line_dedup import remove_repeated_lines
 from sidecar_lake.llm.mixing import plan_mix
 from sidecar_lake.llm.near_dedup import near_duplicates
 from sidecar_lake.llm.packing import pack_documents
+from sidecar_lake.llm.passage_dedup import remove_repeated_passages
 from sidecar_lake.llm.pieces import decode_pieces, encode_pieces
 from sidecar_lake.llm.quality import judge_quality
 from sidecar_lake.llm.ranked_search import rank_documents
@@ -118,8 +118,8 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that it or an earlier document already had."""
-    cleaned = remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    """Every document without the passages that it or an earlier document already had."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "removed")
 
 

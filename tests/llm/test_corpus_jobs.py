@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sidecar_lake.llm import jobs
 from sidecar_lake.llm.frames import read_table
-from sidecar_lake.llm.line_dedup import remove_repeated_lines
+from sidecar_lake.llm.passage_dedup import remove_repeated_passages
 from sidecar_lake.llm.secret_scan import KINDS
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -177,35 +177,67 @@ def test_exact_duplicate_groups(spark, tables_dir, documents):
     assert len(kept) == len(groups) and all(r.doc_id == r.keep_id for r in kept)
 
 
-def test_repeated_lines_are_removed_once_known(spark, tables_dir, documents):
-    rows = jobs.documents_without_repeats(spark, tables_dir).collect()
-    ranked = sorted((d.doc_id is None, d.doc_id or 0, i) for i, d in enumerate(documents))
-    seen, expected = {}, []
-    for *_, i in ranked:
-        text = documents[i].text
-        lines = (text or "").split("\n")
-        gone = set()
-        for first, line in enumerate(lines):
-            last, words = first, line.lower().split()
-            while words and len(words) < 8 and last + 1 < len(lines):
-                last += 1
-                words += lines[last].lower().split()
-            if len(words) >= 8:
-                where = seen.setdefault(tuple(words), (i, last))
-                if where != (i, last):
-                    gone.update(range(max(first, where[1] + 1) if where[0] == i else first, last + 1))
-        kept = [line for n, line in enumerate(lines) if n not in gone]
-        expected.append((documents[i].doc_id, None if text is None else "\n".join(kept).rstrip("\n")))
-    assert _order((r.doc_id, r.text and r.text.rstrip("\n")) for r in rows if r.text != "") == _order(e for e in expected if e[1] != "")
+def _repeated_words(documents, size: int) -> list[set[int]]:
+    """Per document the words in windows of ``size`` that an earlier document, or the text before them, has too."""
+    seen, repeated = set(), [set() for _ in documents]
+    for _, _, i in sorted((d.doc_id is None, d.doc_id or 0, i) for i, d in enumerate(documents)):
+        words = (documents[i].text or "").lower().split()
+        for j in range(len(words) - size + 1):
+            window = hash(tuple(words[j : j + size]))
+            if window in seen:
+                repeated[i].update(range(j, j + size))
+            seen.add(window)
+    return repeated
+
+
+def test_repeated_passages_are_removed_once_known(spark, tables_dir, documents):
+    removed = defaultdict(list)
+    for r in jobs.documents_without_repeats(spark, tables_dir).collect():
+        removed[r.doc_id].append(r.removed)
+    assert sum(map(len, removed.values())) == len(documents)
+    found = wanted = known = gone = 0
+    for d, long, short in zip(documents, _repeated_words(documents, 50), _repeated_words(documents, 4), strict=True):
+        if len(removed[d.doc_id]) > 1:
+            continue  # repeated ids
+        spans = removed[d.doc_id][0]
+        out = {i for i, m in enumerate(re.finditer(r"\S+", d.text or "")) if any(s.start <= m.start() and m.end() <= s.end for s in spans)}
+        wanted, found = wanted + len(long), found + len(long & out)
+        gone, known = gone + len(out), known + len(out & short)
+    # Texts that only repeat one word hold windows within windows, which count as wanted here.
+    assert found >= 0.8 * wanted > 0 and known >= 0.97 * gone
+
+
+def test_passages_inside_lines_are_found(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = f"{words('a', 20)}. {words('b', 15)}! {words('c', 25)}"
+    short = "this line of twelve words stands at the end of many texts"
+    texts = [
+        f"One begins here and {passage} and goes on. {short}",
+        f"Another text says: {passage.upper()} but ends otherwise.\n{short}",
+        f"{short}\nNothing else is shared.",
+        f"Twice. {words('d', 60)}. Then again. {words('d', 60)}. End.",
+        None,
+    ]
+    rows = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    left = {r.doc_id: r.text for r in rows}
+    assert left == {
+        0: texts[0],
+        1: f"Another text says:  but ends otherwise.\n{short}",
+        2: texts[2],
+        3: f"Twice. {words('d', 60)}. Then again. End.",
+        4: None,
+    }
+    for r in rows:
+        assert r.text is None or len(r.text) + sum(s.end - s.start for s in r.removed) == len(texts[r.doc_id])
 
 
 def test_repeated_short_lines_and_unspaced_lines_are_removed(spark):
     verse = "\n".join(f"the {n} green bottle\nhangs on the wall" for n in range(10))
-    chinese = "春天的早晨我们沿着河边慢慢走到学校去上课"
+    chinese = "春天的早晨我们沿着河边慢慢走到学校去上课。" * 6
     texts = [f"First\n{verse}\nend", f"A second title\n{verse}\nbye", f"{chinese}\none", f"two\n{chinese}", "so\n" * 20]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert left == {0: texts[0], 1: "A second title\nbye", 2: texts[2], 3: "two\n", 4: "so\n" * 8}
+    left = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert left == {0: texts[0], 1: "A second title\nbye", 2: texts[2][: texts[2].index("。") + 1] + "\none", 3: "two\n", 4: texts[4]}
 
 
 def test_text_counts(spark, tables_dir, documents):

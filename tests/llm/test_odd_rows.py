@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidecar_lake.llm.exact_dedup import exact_duplicates
-from sidecar_lake.llm.line_dedup import remove_repeated_lines
 from sidecar_lake.llm.mixing import mix_documents, plan_mix
 from sidecar_lake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sidecar_lake.llm.packing import pack_documents
+from sidecar_lake.llm.passage_dedup import remove_repeated_passages
 from sidecar_lake.llm.quality import judge_quality
 from sidecar_lake.llm.secret_scan import find_secrets, is_key, scan_secrets
 from sidecar_lake.llm.shards import draw_matrix, shuffle_into_shards
@@ -43,7 +43,7 @@ OPERATORS = {
     "mix": lambda docs: plan_mix(docs, (5, 2, 1)),
     "secrets": scan_secrets,
     "exact": exact_duplicates,
-    "lines": remove_repeated_lines,
+    "passages": remove_repeated_passages,
     "quality": judge_quality,
     "pack": _pack,
 }

@@ -11,6 +11,9 @@ from sidecar_lake.llm.frames import SPACES, small, whole_row, with_outputs
 from sidecar_lake.session import stage
 
 BUCKET_ROWS = 4_000
+# Buckets grow beyond that once there would be more of them than the driver should plan with.
+MOST_BUCKETS = 1 << 16
+TASK_BYTES = 128 << 20
 
 
 def normalised(text: Column) -> Column:
@@ -46,8 +49,8 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFra
     repeated rows exactly one is kept.
 
     A first pass counts hash prefixes and splits the directory until no bucket
-    holds more than ``bucket_rows`` rows. A second pass sends each row once to
-    the owner of its bucket, where rows chained under one hash are told apart
+    holds more than ``bucket_rows`` rows, or than a 65,536th of all. A second pass
+    sends each row once to the task that owns its bucket and others; there rows chained under one hash are told apart
     by their bytes. A bucket that more bits cannot split, because one text
     fills it, continues on overflow pages with owners of their own; only the
     first row of each page is then compared across pages.
@@ -58,11 +61,14 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFra
     spark = docs.sparkSession
     key = F.xxhash64(normalised(F.col("text")))
     total = docs.count()
+    bucket_rows = max(bucket_rows, ceil(total / MOST_BUCKETS))
     depth = min(40, max(0, ceil(log2(max(1, total) / bucket_rows))) + 4)
     # The hash's upper bits, moved to 0 and above, are the slot in the directory.
     slot = F.shiftrightunsigned("_key", 64 - depth)
-    counted = docs.select(key.alias("_key")).groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    buckets = split_directory({r["slot"]: r["n"] for r in counted.collect()}, depth, bucket_rows)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
+    counted = docs.select(key.alias("_key"), size.alias("_size")).groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"), F.sum("_size").alias("size"))
+    counts = counted.collect()
+    buckets = split_directory({r["slot"]: r["n"] for r in counts}, depth, bucket_rows)
     slots = [
         (first + i, number, max(1, ceil(rows / bucket_rows)))
         for number, (first, width, rows) in enumerate(buckets)
@@ -72,7 +78,9 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFra
 
     rows = docs.select(whole_row(docs).alias("row"), key.alias("_key"), F.monotonically_increasing_id().alias("_at"))
     dealt = rows.join(directory, slot == F.col("_slot")).withColumn("page", F.pmod("_at", "pages").cast("int"))
-    owners = sum(pages for _, pages in {(number, pages) for _, number, pages in slots})
+    pages = sum(pages for _, pages in {(number, pages) for _, number, pages in slots})
+    least = 4 * spark.sparkContext.defaultParallelism
+    owners = max(1, min(pages, max(least, ceil(sum(r["size"] for r in counts) / TASK_BYTES))))
     owned = dealt.select("row", "_key", "_at", "bucket", "page", "pages").repartition(owners, "bucket", "page")
 
     text = normalised(F.col("row.text"))

@@ -278,7 +278,8 @@ def _cross_links(
     rows = stage(grouped.join(mixed, "key"), "mixed-members")
     sets = _full_sets(classes, rows.select("set_id"), docs, size)
     known = classes.select("set_id", "signature").join(sets.select("set_id", "map", F.size("shingles").alias("n")), "set_id")
-    tasks = max(1, rows.count() // 10_000)
+    # A row goes to as many cells as its key has blocks.
+    tasks = max(1, (rows.agg(F.sum("blocks")).first()[0] or 0) // 10_000)
     cells = (
         rows.join(known, "set_id")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))

@@ -28,9 +28,9 @@ _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
 # One or more lines of base64, the last of which may be shorter.
 _BLOB = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{40,}})*(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]+)?={{0,2}}")
-# How base64 of a DER sequence and of SSH keys begins.
+# How base64 of a DER sequence and of private SSH keys begins.
 _DER_START = re.compile(r"M[A-P]")
-_SSH_START = re.compile(r"AAAA..(?:NzaC|VjZHNh)|b3BlbnNzaC1rZXkt")
+_SSH_START = re.compile(r"b3BlbnNzaC1rZXkt")
 # Texts without any of these cannot hold a secret of any kind.
 _HINT = (
     r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA[A-Z0-9]{16}|eyJ[A-Za-z0-9_-]+\.eyJ"""
@@ -55,19 +55,33 @@ def _der_ends(data: bytes, at: int, end: int, depth: int = 0) -> bool:
     return True
 
 
-def is_key(data: bytes) -> bool:
-    """Whether bytes are a key: a DER sequence that nests exactly, or length-prefixed SSH fields."""
+def _der_parts(data: bytes) -> list[tuple[int, bytes]]:
+    """Tags and contents of the elements in a well-formed DER sequence."""
+    at = _der_size(data) - _content_size(data)
+    parts = []
+    while at < len(data):
+        end = at + _der_size(data[at : at + 6])
+        parts.append((data[at], data[end - _content_size(data[at : at + 6]) : end]))
+        at = end
+    return parts
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether bytes are a private key: an SSH key file, or a DER sequence that nests exactly as one.
+
+    Public keys and certificates, which have other elements, are not.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    if len(data) > 40 and data[0] == 0x30 and data[1] and _der_ends(data, 0, len(data)):
-        # Keys hold an integer, or an algorithm's object identifier, near the start.
-        return data[2:12].find(b"\x02") >= 0 or data[2:12].find(b"\x06") >= 0
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-"))
+    if len(data) <= 40 or data[0] != 0x30 or not data[1] or not _der_ends(data, 0, len(data)):
+        return False
+    tags, contents = zip(*_der_parts(data), strict=True)
+    if tags[:2] == (0x30, 0x04):  # an algorithm and the encrypted key
+        return len(tags) == 2 and contents[0][:1] == b"\x06"
+    if tags[0] != 0x02 or contents[0] not in (b"\0", b"\1"):
+        return False
+    # After the version: all numbers of an RSA or DSA key, an elliptic-curve key, or an algorithm and its key.
+    return (len(tags) >= 6 and set(tags[1:6]) == {0x02}) or tags[1:2] == (0x04,) or (tags[1:3] == (0x30, 0x04) and contents[1][:1] == b"\x06")
 
 
 def is_token_header(header: str) -> bool:
@@ -87,10 +101,14 @@ def _decoded(candidate: str) -> bytes:
         return b""
 
 
+def _content_size(head: bytes) -> int:
+    """Bytes inside the DER element that begins with ``head``, by its length field."""
+    return int.from_bytes(head[2 : 2 + (head[1] & 0x7F)], "big") if head[1] & 0x80 else head[1]
+
+
 def _der_size(head: bytes) -> int:
-    """Bytes of the DER element that begins with ``head``, by its length field."""
-    digits = head[1] & 0x7F if head[1] & 0x80 else 0
-    return 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+    """Bytes of the whole DER element that begins with ``head``."""
+    return 2 + (head[1] & 0x7F if head[1] & 0x80 else 0) + _content_size(head)
 
 
 def _blob_keys(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
@@ -109,7 +127,7 @@ def _blob_keys(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
         if _DER_START.match(joined, at) and len(joined) - at >= 8:
             stop = at + -(-4 * _der_size(_decoded(joined[at : at + 8])) // 3)
             stops += [i for i in [bisect_left(places, stop)] if i < len(places) and places[i] == stop]
-        last = next((i for i in stops if i > first and is_key(_decoded(joined[at : places[i]]))), None)
+        last = next((i for i in stops if i > first and is_private_key(_decoded(joined[at : places[i]]))), None)
         if last:
             spans.append((starts[first], ends[last - 1], "key"))
         first = last or first + 1
@@ -123,7 +141,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     runs = [(m.start(), m.end()) for m in _HEX.finditer(text)]
     spans += [(start, end, "hex") for start, end in runs]
     runs += [(m.start(), m.end()) for m in _ANY_HEX.finditer(text)]
-    spans += [(start, end, "key") for start, end in runs if (end - start) % 2 == 0 and is_key(bytes.fromhex(text[start:end]))]
+    spans += [(start, end, "key") for start, end in runs if (end - start) % 2 == 0 and is_private_key(bytes.fromhex(text[start:end]))]
     spans += [(m.start(), m.end(), "signed_token") for m in _TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
     spans += [span for m in _BLOB.finditer(text) for span in _blob_keys(text, m.start(), m.end())]
     return sorted(set(spans), key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
@@ -145,9 +163,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, the spans of likely credentials in every whole text.
 
     Assignments to secret-like names, access key ids and long hex runs are
-    reported by pattern. Base64 and hex candidates are decoded besides: a key
-    is reported if its nested lengths fit exactly, a signed token if its header
-    parses. Keys may be hex in either case, or base64 wrapped over lines, also
+    reported by pattern. Base64 and hex candidates are decoded besides: a
+    private key is reported if its nested lengths and elements fit exactly, a
+    signed token if its header parses. Public keys and certificates are not secrets. Keys may be hex in either case, or base64 wrapped over lines, also
     inside a JSON string. Texts are scanned in place, without a shuffle. A null or empty text
     has no spans. An input column named ``secrets`` is replaced.
     """

@@ -82,7 +82,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, max_doc
     """Fit the model on labelled documents for which ``train_on`` (over ``doc_id``) holds.
 
     About ``max_documents`` labelled documents, chosen by the hash of their id,
-    are the training sample; one task passes over it. Conflicting labels count
+    are the training sample; one task passes over it, in an order that the texts decide. Conflicting labels count
     as toxic, null labels are ignored. Without labelled documents every
     score is one half.
     """
@@ -92,7 +92,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, max_doc
     drawn = one_each.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The sample is bounded, so it goes to every task that scans documents.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
-    model = sample.repartition(1).mapInArrow(_train_task, "bias double, places array<int>, weights array<float>").first()
+    # Training depends on the order of the examples, so it is the same in every run.
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    model = ordered.mapInArrow(_train_task, "bias double, places array<int>, weights array<float>").first()
     if model is None:
         return 0.0, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
     return model["bias"], np.array(model["places"], dtype=np.int64), np.array(model["weights"], dtype=np.float32)

@@ -16,7 +16,7 @@ from sidecar_lake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sidecar_lake.llm.packing import pack_documents
 from sidecar_lake.llm.passage_dedup import remove_repeated_passages
 from sidecar_lake.llm.quality import judge_quality
-from sidecar_lake.llm.secret_scan import find_secrets, is_key, scan_secrets
+from sidecar_lake.llm.secret_scan import find_secrets, is_private_key, scan_secrets
 from sidecar_lake.llm.shards import draw_matrix, shuffle_into_shards
 from sidecar_lake.llm.toxicity import score_toxicity, train_toxicity
 from sidecar_lake.llm.url_filter import judge_urls
@@ -77,11 +77,38 @@ def test_mixed_documents_keep_their_columns(docs):
     assert mixed.columns == docs.columns and mixed.exceptAll(docs.union(docs).union(docs)).isEmpty()
 
 
-def test_keys_are_confirmed_by_their_lengths():
-    # A made-up key: a sequence of two integers.
-    body = b"\x02\x14" + bytes(range(1, 21)) + b"\x02\x14" + bytes(range(21, 41))
-    assert is_key(b"\x30" + bytes([len(body)]) + body)
-    assert not is_key(b"\x30" + bytes([len(body) + 1]) + body)
+def _der(tag: int, *parts: bytes) -> bytes:
+    body = b"".join(parts)
+    size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
+    return bytes([tag]) + size + body
+
+
+# Made-up numbers in the shape of real keys.
+_NUMBER, _LONG = _der(2, bytes(range(1, 18))), _der(2, bytes(range(1, 20)))
+_ALGORITHM = _der(0x30, _der(6, b"\x2a\x86\x48\xce\x3d\x02\x01"), _der(5))
+_RSA = _der(0x30, _der(2, b"\0"), *4 * [_LONG], _NUMBER)
+
+
+def test_only_private_keys_are_keys():
+    scalar, point = _der(4, bytes(range(1, 49))), _der(3, b"\0\4" + bytes(range(64)))
+    private = [
+        _RSA,
+        _der(0x30, _der(2, b"\1"), scalar, _der(0xA1, point)),
+        _der(0x30, _der(2, b"\0"), _ALGORITHM, _der(4, _RSA)),
+        _der(0x30, _ALGORITHM, scalar),
+        b"openssh-key-v1\0" + bytes(80),
+    ]
+    public = [
+        _der(0x30, _der(2, bytes(range(1, 100))), _der(2, b"\1\0\1")),
+        _der(0x30, _ALGORITHM, point),
+        _der(0x30, _der(0x30, _der(0xA0, _der(2, b"\2")), _NUMBER, _ALGORITHM), _ALGORITHM, point),
+        b"".join(len(part).to_bytes(4, "big") + part for part in (b"ssh-rsa", b"\1\0\1", bytes(range(1, 100)))),
+        _RSA[:-1],
+        _RSA + b"\0",
+    ]
+    assert all(map(is_private_key, private)) and not any(map(is_private_key, public))
+    lines = ["ssh-rsa " + base64.b64encode(public[3]).decode(), base64.b64encode(public[0]).decode(), base64.b64encode(public[2]).decode()]
+    assert not [span for line in lines for span in find_secrets(line) if span[2] == "key"]
 
 
 def test_very_long_runs_of_white_space_are_packed(spark):
@@ -91,8 +118,8 @@ def test_very_long_runs_of_white_space_are_packed(spark):
 
 
 def test_keys_are_found_in_every_form():
-    # A made-up key: a sequence of two integers, in base64 two full lines and a short one.
-    data = b"\x30\x6a" + 2 * (b"\x02\x33" + bytes(range(1, 52)))
+    # In base64 two full lines and a short one.
+    data = _RSA
     encoded = base64.b64encode(data).decode()
     wrapped = "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
     marked = f"-----BEGIN PRIVATE KEY-----\n{wrapped}\n-----END PRIVATE KEY-----\n"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from sidecar_lake.functions.keys import normalize_prefix
 from sidecar_lake.functions.timestamps import utc_date, with_iso_utc
 from sidecar_lake.operators import content_audit, decode, encode, inventory, run_history
+from sidecar_lake.plans.clip_states import ClipStates, describe
 from sidecar_lake.schema import RAW_PREFIX
-from sidecar_lake.session import new_work_dir, stage
+from sidecar_lake.session import configure, new_work_dir, stage
 from sidecar_lake.sinks.quarantine import add_rejections
 from sidecar_lake.sinks.sidecar_objects import write_sidecars
 from sidecar_lake.sources import tables
@@ -235,6 +236,17 @@ def clip_retry_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clip_state_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Processing and error state of every clip key, through a store that is brought up to date first.
+
+    By default the store is a new one in the shared work folder.
+    """
+    configure(spark)
+    states = ClipStates(spark, store or new_work_dir(spark, "clip-states"))
+    states.refresh(tables.manifest_lines(spark, tables_dir), tables.quarantine_log(spark, tables_dir))
+    return describe(states.records())
+
+
 def sync_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every sync run listed, processed, rejected and wrote."""
     return run_history.sync_status_history(

@@ -1,6 +1,7 @@
 """Keeping the catalog current: the incremental sync and its relatives.
 
-The sync lists the raw area, subtracts the ledger, reads and decodes only the
+The sync lists the raw area, subtracts the ledger (looked up by key in a store
+that follows it), reads and decodes only the
 pending sidecars, appends their rows without duplicating any clip-date, and
 only then marks the processed keys in the ledger. A crash after the data
 write and before the mark is harmless: the replay finds the clip-dates
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidecar_lake.operators import decode
+from sidecar_lake.plans.clip_states import ClipStates
 from sidecar_lake.schema import CLIP_ID_COLUMNS, DETECTION_COLUMNS, RAW_PREFIX
 from sidecar_lake.session import checkpoint_root, configure, stage
 from sidecar_lake.sinks import catalog_writer, ledger_writer
 from sidecar_lake.sinks.catalog_writer import CLIP_DATE_COLUMNS
 from sidecar_lake.sinks.quarantine import add_rejections
 from sidecar_lake.sources.catalog import detections_path, ledger_path, read_detections
-from sidecar_lake.sources.ledger import ledger_keys, lines_from_files, parse_ledger
+from sidecar_lake.sources.ledger import lines_from_files, parse_ledger
 from sidecar_lake.sources.raw_area import metadata as raw_metadata
 from sidecar_lake.sources.raw_area import list_clips, read_clip_bytes
 from sidecar_lake.streaming.write_log import WriteLog
@@ -64,18 +66,27 @@ def ledger_lines(spark: SparkSession, catalog_root: str) -> DataFrame:
     return lines_from_files(spark, ledger_path(catalog_root))
 
 
-def listed_clips(raw_objects: DataFrame, lines: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """Every listed clip key with ``done`` telling whether the ledger holds it."""
-    done = ledger_keys(lines).select("key", F.lit(True).alias("done"))
-    return list_clips(raw_objects, prefix).join(done, "key", "left").select(
+def clip_states(spark: SparkSession, catalog_root: str) -> ClipStates:
+    """The store of clip keys beside the ledger of a catalog root."""
+    return ClipStates(spark, f"{catalog_root.rstrip('/')}/_clip_states")
+
+
+def listed_clips(spark: SparkSession, raw_objects: DataFrame, catalog_root: str, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Every listed clip key with ``done`` telling whether the ledger holds it.
+
+    The keys are looked up in the store of clip keys; only ledger objects that
+    it does not cover yet are read.
+    """
+    clips = list_clips(raw_objects, prefix)
+    done = clip_states(spark, catalog_root).processed_keys(ledger_path(catalog_root), clips.select("key"))
+    return clips.join(done.withColumn("done", F.lit(True)), "key", "left").select(
         "key", "tier", "size", "modified_at", F.coalesce("done", F.lit(False)).alias("done")
     )
 
 
 def dry_run(spark: SparkSession, raw_objects: DataFrame, catalog_root: str, prefix: str = RAW_PREFIX) -> DataFrame:
     """The pending clip keys a sync would process; writes nothing."""
-    lines = ledger_lines(spark, catalog_root)
-    return listed_clips(raw_objects, lines, prefix).where(~F.col("done")).select("key", "tier", "size", "modified_at")
+    return listed_clips(spark, raw_objects, catalog_root, prefix).where(~F.col("done")).select("key", "tier", "size", "modified_at")
 
 
 def decode_pending(raw_objects: DataFrame, pending: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -102,12 +113,12 @@ def run_sync(
     configure(spark)
     checkpoint_root(spark)
     catalog_writer.finish_rewrites(spark, catalog_root)
-    lines = ledger_lines(spark, catalog_root)
+    clip_states(spark, catalog_root).refresh_from_files(ledger_path(catalog_root))
     # Staged: the listing (the ledger changes during the run), the
     # decoded files (costly to redo) and the clip-dates already in the
     # catalog (the catalog changes during the run). Everything else is a
     # deterministic function of these three and is recomputed where needed.
-    listed = stage(listed_clips(raw_objects, lines, prefix), "sync-listing")
+    listed = stage(listed_clips(spark, raw_objects, catalog_root, prefix), "sync-listing")
     pending = listed.where(~F.col("done"))
     typed = decode_pending(raw_objects, pending, prefix)
 

@@ -46,8 +46,13 @@ def ledger_keys(lines: DataFrame) -> DataFrame:
     return parse_ledger(lines).select("key").distinct()
 
 
-def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger objects stored as files, as ledger lines; a missing ledger is empty.
+def object_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files that hold a ledger, none of them read; a missing ledger has none."""
+    return lines_from_files(spark, path).inputFiles()
+
+
+def lines_from_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Ledger objects stored in a folder or in the named files, as ledger lines; a missing ledger is empty.
 
     Line numbers are not recovered from files, which the key set does not need.
     """

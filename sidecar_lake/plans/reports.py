@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidecar_lake.operators import quality, rollups, search
+from sidecar_lake.operators import near_misses, quality, rollups, search
 from sidecar_lake.schema import HITS, NEAR_MISSES, RAW_PREFIX
 from sidecar_lake.sources import tables
 from sidecar_lake.sources.catalog import require_rows
@@ -247,3 +247,13 @@ def class_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closest_track_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How close the tracked objects of each clip came to each other."""
     return rollups.closest_track_approaches(_detections(spark, tables_dir))
+
+
+def near_miss_other_footage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every other clip recorded at the time of each near miss."""
+    return near_misses.near_miss_other_footage(_detections(spark, tables_dir))
+
+
+def missed_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordinary hits ranked by how close objects came, to find near misses that the camera misjudged."""
+    return near_misses.missed_near_misses(_detections(spark, tables_dir))

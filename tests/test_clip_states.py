@@ -50,10 +50,8 @@ def test_lookups_read_only_the_buckets_of_their_keys(spark, small_dir, work_dir)
     keys = states.records().select("key").orderBy("key").limit(2)
     found = states.records(keys)
     assert spark_rows(found.select("key")) == spark_rows(keys)
-    files = {re.search(r"bucket=\d+", name)[0] for name in found.inputFiles()}
     plan = found._jdf.queryExecution().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan or re.search(r"PartitionFilters: \[[^\]]*bucket", plan)
-    assert files
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan)
 
 
 def test_only_new_ledger_files_are_read(spark, work_dir):

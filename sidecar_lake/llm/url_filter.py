@@ -16,6 +16,8 @@ FEATURES = [
 ]
 # Weight of the overall block rate in a suffix's own rate, in URLs.
 _PRIOR = 20
+# Parts of the labelled URLs; a URL's suffix is rated by the labels of the other parts.
+_FOLDS = 5
 
 
 def host_of(url: Column) -> Column:
@@ -75,8 +77,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], max_training_urls
     URLs that a rule fits follow the longest one. They also serve as labelled
     examples for boosted trees, which judge all others by length, depth, digit
     share, entropy, parameters and how common and how often blocked their
-    suffix is. Suffixes are counted over all pages; the trees are fitted on
-    about ``max_training_urls`` labelled URLs, chosen by hash.
+    suffix is. Suffixes are counted over all pages, but no labelled URL is told
+    its own label that way; the trees are fitted on about
+    ``max_training_urls`` labelled URLs, chosen by hash.
 
     A null URL, or one without ``://``, has an empty host and path, fits no
     rule and is judged by the trees. If the examples hold one verdict only,
@@ -89,7 +92,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], max_training_urls
     known = parsed.withColumns({"rule": rule, "given": verdict, "url_hash": F.xxhash64("url")})
     rows = stage(_lexical(known).drop("url"), "url-features")
     blocked = (F.col("given") == "block").cast("int")
-    counts = rows.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.count("given").alias("labelled"), F.sum(blocked).alias("blocked"))
+    fold = F.pmod("url_hash", F.lit(_FOLDS)).cast("int")
+    in_folds = lambda label: F.array(*[F.count(F.when(fold == i, label)) for i in range(_FOLDS)])
+    counts = rows.groupBy("suffix").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("given").alias("labelled"),
+        F.count_if(blocked == 1).alias("blocked"),
+        in_folds(F.col("given")).alias("fold_labelled"),
+        in_folds(F.when(blocked == 1, 1)).alias("fold_blocked"),
+    )
     counts = stage(counts, "url-suffixes")
     total = counts.agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).first()
     labelled, bad = total["labelled"] or 0, total["blocked"] or 0
@@ -99,9 +110,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], max_training_urls
         answer = F.coalesce("given", F.lit("allow")) if bad == 0 else answer
         return with_outputs(rows.withColumn("verdict", answer), "row", pages.columns, outputs)
 
-    rate = (F.coalesce("blocked", F.lit(0)) + _PRIOR * bad / labelled) / (F.col("labelled") + _PRIOR)
-    suffixes = counts.select(F.col("suffix").alias("_suffix"), (F.col("n") / total["n"]).alias("suffix_share"), rate.alias("suffix_blocked"))
-    full = rows.join(suffixes, F.col("suffix") == F.col("_suffix"))
+    others = lambda name: F.col(name) - F.when(F.col("given").isNotNull(), F.get(f"fold_{name}", fold)).otherwise(0)
+    rate = (others("blocked") + _PRIOR * bad / labelled) / (others("labelled") + _PRIOR)
+    full = rows.join(counts, "suffix").withColumns({"suffix_share": F.col("n") / total["n"], "suffix_blocked": rate})
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(full)
     share = min(1.0, max_training_urls / labelled)
     sample = assembled.where(F.col("given").isNotNull() & (F.pmod("url_hash", F.lit(1_000_000)) < int(share * 1_000_000)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sidecar_lake.schema import DETECTIONS, PUBLISHABLE_TYPES
-from sidecar_lake.sources.catalog import detections_path
+from sidecar_lake.sources.catalog import detections_path, read_detections
 
 
 class UnsupportedColumnType(TypeError):
@@ -22,13 +24,19 @@ def column_ddl(struct=DETECTIONS) -> str:
     return ", ".join(parts)
 
 
+def _alter(spark: SparkSession, change: str, dates: list[str], separator: str) -> None:
+    if dates:
+        spark.sql(f"ALTER TABLE {change} " + separator.join(f"PARTITION (date = '{day}')" for day in dates))
+
+
 def register_catalog(
     spark: SparkSession, catalog_root: str, table: str = "detection_lake.detections", struct=DETECTIONS
 ) -> DataFrame:
-    """Create the database and table if absent and make every date visible.
+    """Create the database and table if absent and make its dates those of the catalog.
 
-    Registering again changes nothing and does not fail; partitions written
-    since the last registration are recovered, so new dates become visible.
+    Registering again does not fail: dates written since the last registration
+    become visible, and dates that have lost all their rows disappear. The
+    table is external, so dropping a date from it deletes no files.
     """
     database, _, name = table.rpartition(".")
     ddl = column_ddl(struct)
@@ -40,6 +48,10 @@ def register_catalog(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet "
         f"PARTITIONED BY (date) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    files = read_detections(spark, detections_path(catalog_root)).inputFiles()
+    held = {found[1] for name in files if (found := re.search(r"/date=([^/]+)/[^/]+$", name))}
+    shown = {row[0].removeprefix("date=") for row in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    _alter(spark, f"{qualified} ADD IF NOT EXISTS", sorted(held - shown), " ")
+    _alter(spark, f"{qualified} DROP IF EXISTS", sorted(shown - held), ", ")
     spark.catalog.refreshTable(table)
     return spark.table(table)

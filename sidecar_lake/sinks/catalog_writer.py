@@ -173,9 +173,10 @@ def _put_in_place(spark: SparkSession, catalog_root: str, run: str, dates: list[
             .partitionBy("date")
             .parquet(path)
         )
-    empty = spark.createDataFrame([], schema.DETECTIONS).drop("date")
+    # Without rows, a partitioned write leaves no data file, so readers no longer find the date.
+    empty = spark.createDataFrame([], schema.DETECTIONS).drop("date").write.partitionBy("tier").option("partitionOverwriteMode", "static")
     for day in emptied:
-        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+        empty.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
     _note(spark, catalog_root, run, dates, True)
     return emptied
 
@@ -188,8 +189,8 @@ def rewrite_dates(
     Only the affected date partitions are rewritten: those holding a removed
     clip or a new row. Each is replaced by its surviving rows plus the new
     rows, stored first because the job reads the very partitions it
-    overwrites. A date left with no rows is overwritten with an
-    empty file set, so it no longer holds rows.
+    overwrites. A date left with no rows keeps no data file; registering the
+    catalog again drops it from the published table.
     """
     finish_rewrites(spark, catalog_root)
     path = detections_path(catalog_root)

@@ -178,6 +178,8 @@ def test_replaced_clip_loses_old_rows_and_empty_date(spark, work_dir):
         ],
     )
     sync.run_sync(spark, old, work_dir, processed_at=datetime(2026, 11, 1, tzinfo=timezone.utc))
+    table = "lake_test.replaced_" + os.path.basename(work_dir).replace("-", "_")
+    catalog_table.register_catalog(spark, work_dir, table)
     new = raw_area(
         spark,
         [
@@ -190,6 +192,10 @@ def test_replaced_clip_loses_old_rows_and_empty_date(spark, work_dir):
     rows = open_catalog(spark, work_dir).select("clip_id", F.col("date").cast("string")).collect()
     assert sorted(tuple(r) for r in rows) == [("c1", "2030-03-04"), ("c1", "2030-03-04"), ("c2", "2030-03-02")]
     assert [str(d) for d in result.write.emptied_dates] == ["2030-03-01"]
+    for _ in range(2):
+        assert catalog_table.register_catalog(spark, work_dir, table).count() == 3
+        shown = spark.sql(f"SHOW PARTITIONS {table}").collect()
+        assert [r[0] for r in shown] == ["date=2030-03-02", "date=2030-03-04"]
     again = sync.replace_changed_clips(spark, new, work_dir)
     assert again.replaced.count() == 0
 

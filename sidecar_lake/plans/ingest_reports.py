@@ -45,9 +45,13 @@ def raw_clip_scan(spark: SparkSession, tables_dir: str, prefix: str = RAW_PREFIX
 
     The pending key set is decided from keys alone before bytes are read.
     """
+    return _pending_bytes(spark, tables_dir, prefix)
+
+
+def _pending_bytes(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
     raw = tables.raw_objects(spark, tables_dir)
     pending = inventory.pending_clips(raw, tables.manifest_lines(spark, tables_dir), prefix)
-    return read_clip_bytes(raw, pending, prefix)
+    return read_clip_bytes(raw, stage(pending.select("key"), "pending-keys"), prefix, few=True)
 
 
 def _all_clips_typed(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
@@ -105,9 +109,7 @@ def clip_error_quarantine(
     They are also added to the table at ``quarantine``, by default a new one in
     the shared work folder.
     """
-    raw = tables.raw_objects(spark, tables_dir)
-    pending = inventory.pending_clips(raw, tables.manifest_lines(spark, tables_dir), prefix)
-    typed = decode.decode_files(read_clip_bytes(raw, pending, prefix))
+    typed = decode.decode_files(_pending_bytes(spark, tables_dir, prefix))
     rejected = stage(decode.rejected_files(typed), "rejected-clips")
     add_rejections(spark, quarantine or new_work_dir(spark, "quarantine"), rejected)
     return rejected

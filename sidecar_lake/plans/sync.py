@@ -91,7 +91,7 @@ def dry_run(spark: SparkSession, raw_objects: DataFrame, catalog_root: str, pref
 
 def decode_pending(raw_objects: DataFrame, pending: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Read, decode and assess the bytes of the given keys only; materialized."""
-    return stage(decode.decode_files(read_clip_bytes(raw_objects, pending, prefix)), "decoded")
+    return stage(decode.decode_files(read_clip_bytes(raw_objects, pending, prefix, few=True)), "decoded")
 
 
 def run_sync(

@@ -9,6 +9,9 @@ decode have their bytes read.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,11 +79,28 @@ def stored_bytes() -> Column:
     return F.coalesce("content", F.when(F.col("size") == 0, F.lit(b"")))
 
 
-def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+def key_ranges(keys: DataFrame, most: int = 200) -> Column:
+    """A condition on ``key`` that holds for all of ``keys`` and for few others, for a scan to skip data by.
+
+    It gives the first and last key of each folder, or of all keys together if
+    they lie in more than ``most`` folders.
+    """
+    found = keys.where(F.col("key").isNotNull())
+    ends = [F.min("key").alias("first"), F.max("key").alias("last")]
+    ranges = found.groupBy(F.regexp_extract("key", "(?s)^(.*)/", 1)).agg(*ends).select("first", "last").limit(most + 1).collect()
+    if len(ranges) > most:
+        ranges = found.agg(*ends).collect()
+    return reduce(or_, [F.col("key").between(r["first"], r["last"]) for r in ranges], F.lit(False))
+
+
+def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX, few: bool = False) -> DataFrame:
     """The bytes of the chosen clip keys only: key, tier, content.
 
     ``keys`` has a ``key`` column decided beforehand (for instance the pending
     clips). Content is null if the object is missing or could not be read.
+    With ``few``, the ranges that the keys lie in are looked up first, so that
+    the scan of a table skips the row groups and pages between them; that pays
+    if the keys are few among all and stored, not computed anew.
     """
     from sidecar_lake.sources.file_tree import FileTree
 
@@ -92,6 +112,8 @@ def read_clip_bytes(raw_objects, keys: DataFrame, prefix: str = RAW_PREFIX) -> D
     parts = clip_key_parts(F.col("key"), prefix, SIDECAR_SUFFIX)
     # Only sidecars reach the join: the content of videos and other objects is dropped at the scan.
     in_area = F.col("key").startswith(normalize_prefix(prefix)) & F.col("key").endswith(SIDECAR_SUFFIX)
+    if few:
+        in_area = in_area & key_ranges(chosen)
     blobs = raw_objects.where(in_area & parts.ok).select("key", stored_bytes().alias("content"))
     chosen_blobs = blobs.join(chosen, "key", "left_semi").select("key", parts.tier.alias("tier"), "content")
     return spread(chosen_blobs, blobs)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions import klv
-from sidecar_lake.operators import decode, rollups
+from sidecar_lake.operators import decode, encode, rollups
 from sidecar_lake.plans import ingest_reports, reports, sync
 from sidecar_lake.schema import DETECTION_COLUMNS, RAW_OBJECTS
 from sidecar_lake.sources import tables
@@ -157,3 +157,14 @@ def test_session_gaps_across_partitions(spark):
         row = got[session]
         assert row["clips"] == len(spans)
         assert row["largest_gap_seconds"] == (max(gaps) if gaps else None)
+
+
+def test_encoding_spreads_over_more_tasks_as_rows_grow(spark):
+    rows = spark.range(600).selectExpr(
+        "'s' AS session_id", "concat('c', id % 60) AS clip_id", "'hits' AS tier", "id AS frame_id", "'2030-03-01T10:00:00Z' AS timestamp",
+        "7L AS track_id", "'car' AS class_name", "0.5D AS confidence", "1D AS x1", "2D AS y1", "3D AS x2", "4D AS y2", "CAST(null AS string) AS refusal",
+    )
+    usual, spread = encode.encode_clips(rows), encode.encode_clips(rows, rows_per_task=30)
+    assert (usual.rdd.getNumPartitions(), spread.rdd.getNumPartitions()) == (8, 20)
+    assert _multiset(usual.collect()) == _multiset(spread.collect())
+    assert usual.count() == 60

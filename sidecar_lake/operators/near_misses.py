@@ -2,72 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidecar_lake.functions.keys import video_key
 from sidecar_lake.operators.rollups import closest_track_approaches
 from sidecar_lake.schema import CLIP_ID_COLUMNS, HITS, NEAR_MISSES, RAW_PREFIX
 
-# Time is cut into cells of one minute, 16 minutes, and so on up to some 500 years.
-_CELL_MICROS = [60_000_000 * 16**level for level in range(8)]
+# Clips meet in cells of 2**6 seconds, longer ones in cells of 2**7, 2**8 and so on.
+_SHORTEST_CELL = 6
 
 
-def _at_level(level: int):
-    return lambda cell: F.struct(F.lit(level).alias("level"), cell.alias("cell"))
+def _cell(moment: str) -> Column:
+    return F.call_function("shiftright", F.unix_seconds(moment), F.col("size"))
 
 
-def _cells(clips: DataFrame) -> DataFrame:
-    """Every clip in the cells it touches, from the smallest size that is at least its duration upwards.
+def _started_during(clips: DataFrame, others: DataFrame) -> DataFrame:
+    """Each clip ``c`` with every other ``o`` that starts between its first and last instant, both included.
 
-    A clip touches at most two cells of a size, however long it lasts.
+    A clip lies in the one or two cells of the smallest size that is at least
+    its duration. A start is looked up only in cells of the sizes that clips
+    need, so long cells, which hold many starts, are used for long clips alone.
     """
-    first, last = F.unix_micros("start"), F.unix_micros("end")
-    own = F.lit(len(_CELL_MICROS) - 1)
-    for level, width in reversed(list(enumerate(_CELL_MICROS[:-1]))):
-        own = F.when(last - first <= width, level).otherwise(own)
-    index = lambda moment, width: F.floor(moment / F.lit(width)).cast("long")
-    touched = []
-    for level, width in enumerate(_CELL_MICROS):
-        ends = F.array_distinct(F.array(index(first, width), index(last, width)))
-        cells = F.transform(ends, _at_level(level))
-        touched.append(F.when(F.col("own") <= level, cells).otherwise(F.array().cast("array<struct<level:int,cell:bigint>>")))
-    return clips.withColumn("own", own).withColumn("at", F.explode(F.concat(*touched))).select("*", "at.level", "at.cell").drop("at")
+    duration = F.unix_seconds("end") - F.unix_seconds("start")
+    placed = clips.withColumn("size", F.greatest(F.lit(_SHORTEST_CELL), F.length(F.bin(duration))))
+    sizes = placed.select("size").distinct()
+    placed = placed.withColumn("cell", F.explode(F.array_distinct(F.array(_cell("start"), _cell("end")))))
+    starts = others.crossJoin(F.broadcast(sizes)).withColumn("cell", _cell("start"))
+    return placed.alias("c").join(
+        starts.alias("o"),
+        (F.col("c.size") == F.col("o.size")) & (F.col("c.cell") == F.col("o.cell")) & F.col("o.start").between(F.col("c.start"), F.col("c.end")),
+    )
 
 
 def near_miss_other_footage(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Each near-miss clip with every other clip that was recorded at the same time, by any camera.
 
-    Clips are rolled up first and meet in cells of time. A pair is compared in
-    cells of the size that the longer clip needs, and reported in the cell
-    where the common time begins, so once.
+    Of two clips with a common instant, one starts while the other lasts. Clips
+    that start together are found from the near miss only, so each pair comes once.
     """
     clips = detections.groupBy(*CLIP_ID_COLUMNS).agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
-    placed = _cells(clips.where(F.col("start").isNotNull()))
-    near, other = placed.where(F.col("tier") == NEAR_MISSES).alias("n"), placed.alias("o")
-    start, end = F.greatest("n.start", "o.start"), F.least("n.end", "o.end")
-    width = F.element_at(F.array(*map(F.lit, _CELL_MICROS)), F.col("n.level") + 1)
+    clips = clips.where(F.col("start").isNotNull())
+    near = clips.where(F.col("tier") == NEAR_MISSES)
     same = F.lit(True)
     for name in CLIP_ID_COLUMNS:
-        same = same & F.col(f"n.{name}").eqNullSafe(F.col(f"o.{name}"))
-    meets = (
-        (F.col("n.level") == F.col("o.level"))
-        & (F.col("n.cell") == F.col("o.cell"))
-        & (F.col("n.level") == F.greatest("n.own", "o.own"))
-        & (start <= end)
-        & (F.floor(F.unix_micros(start) / width) == F.col("n.cell"))
-        & ~same
-    )
-    return near.join(other, meets).select(
-        F.col("n.session_id").alias("session_id"),
-        F.col("n.clip_id").alias("clip_id"),
-        F.col("o.session_id").alias("other_session_id"),
-        F.col("o.clip_id").alias("other_clip_id"),
-        F.col("o.tier").alias("other_tier"),
-        start.alias("overlap_start"),
-        end.alias("overlap_end"),
-        video_key(F.col("o.session_id"), F.col("o.tier"), F.col("o.clip_id"), prefix).alias("other_ts_key"),
-    )
+        same = same & F.col(f"c.{name}").eqNullSafe(F.col(f"o.{name}"))
+
+    def pairs(miss: str, other: str) -> list[Column]:
+        return [
+            F.col(f"{miss}.session_id").alias("session_id"),
+            F.col(f"{miss}.clip_id").alias("clip_id"),
+            F.col(f"{other}.session_id").alias("other_session_id"),
+            F.col(f"{other}.clip_id").alias("other_clip_id"),
+            F.col(f"{other}.tier").alias("other_tier"),
+            F.greatest("c.start", "o.start").alias("overlap_start"),
+            F.least("c.end", "o.end").alias("overlap_end"),
+            video_key(F.col(f"{other}.session_id"), F.col(f"{other}.tier"), F.col(f"{other}.clip_id"), prefix).alias("other_ts_key"),
+        ]
+
+    later = _started_during(near, clips).where(~same).select(*pairs("c", "o"))
+    earlier = _started_during(clips, near).where(F.col("c.start") < F.col("o.start")).select(*pairs("o", "c"))
+    return later.unionByName(earlier)
 
 
 def missed_near_misses(detections: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
+from threading import Timer
+
+from pyspark.sql import functions as F
 
 from sidecar_lake.operators.near_misses import near_miss_other_footage
 
@@ -27,3 +30,24 @@ def test_clips_of_any_length_meet_once(spark):
     ]
     got = [tuple(r)[:5] for r in found.collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr) and len(set(got)) == len(got) > 100
+
+
+def test_short_clips_are_compared_with_clips_nearby_only(spark):
+    clips = 40_000
+    # Every clip lasts 110 seconds and overlaps the next one by 10.
+    rows = spark.range(2 * clips).select(
+        F.lit("s").alias("session_id"),
+        F.floor(F.col("id") / 2).cast("string").alias("clip_id"),
+        F.lit("near_misses").alias("tier"),
+        F.timestamp_seconds(1_788_220_800 + 100 * F.floor(F.col("id") / 2) + 110 * (F.col("id") % 2)).alias("timestamp"),
+    )
+    # Comparing all clips with each other takes many minutes, this a few seconds.
+    stop = Timer(60, spark.sparkContext.cancelAllJobs)
+    stop.start()
+    try:
+        found = near_miss_other_footage(rows)
+        seconds = F.unix_seconds("overlap_end") - F.unix_seconds("overlap_start")
+        pairs, shortest, longest = found.select(F.count("*"), F.min(seconds), F.max(seconds)).first()
+    finally:
+        stop.cancel()
+    assert (pairs, shortest, longest) == (2 * (clips - 1), 10, 10)
